@@ -63,3 +63,14 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def scratch_database_url(spark: SparkSession) -> str:
+    """A JDBC URL for an embedded in-memory Derby database that lives inside this JVM.
+
+    Only for local runs and tests: on a cluster every job must be given the URL of a real database.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise RuntimeError("pass a JDBC URL: the embedded database is only visible inside one local JVM")
+    return f"jdbc:derby:memory:silverline_{sc.applicationId.replace('-', '_')};create=true"
