@@ -37,7 +37,8 @@ def list_files(spark: SparkSession, prefix: str, glob: str | None = None) -> Dat
     return reader.load(prefix).select("path", "length")
 
 
-def _local_or_fs(path: str):
+def filesystem_for(path: str):
+    """A pyarrow file system and the path inside it, for a local path, ``file:`` URI or remote URI."""
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
@@ -45,12 +46,14 @@ def _local_or_fs(path: str):
         while local.startswith("//"):
             local = local[1:]
         return pafs.LocalFileSystem(), local
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
     uri = path.replace("s3a://", "s3://", 1)
     return pafs.FileSystem.from_uri(uri)
 
 
 def _first_line(path: str) -> str | None:
-    filesystem, inner = _local_or_fs(path)
+    filesystem, inner = filesystem_for(path)
     with filesystem.open_input_stream(inner, compression=None) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
         buf = io.BufferedReader(stream) if not hasattr(stream, "readline") else stream
