@@ -38,7 +38,7 @@ def _store(url: str, dest: str, timeout: float) -> int:
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.landing-{uuid.uuid4().hex}"
     try:
-        with urllib.request.urlopen(url.strip(), timeout=timeout) as resp, filesystem.open_output_stream(tmp) as out:
+        with urllib.request.urlopen(url.strip(), timeout=timeout) as resp, filesystem.open_output_stream(tmp, compression=None) as out:
             shutil.copyfileobj(resp, out, CHUNK)
         filesystem.move(tmp, path)
     except BaseException:

@@ -152,12 +152,15 @@ def clean_period(
     jdbc_table: str,
     jdbc_properties: dict[str, str] | None = None,
     source_file: str | None = None,
+    partition_folder: bool = False,
 ) -> int:
     """Clean one landed period file and publish it to silver and the database.
 
     Logs and returns the number of zero-passenger rows seen before filtering, keeps positive passenger counts,
     fails before any write if a zero-passenger row remains, then replaces ``silver_file`` (that period only)
     and appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.
+    ``source_file`` names the period's file in the output rows; with ``partition_folder`` the silver object is a
+    ``source_file=`` folder of a partitioned dataset, so the column is left to the folder name there.
     """
     bronze = spark.read.parquet(bronze_file)
     if source_file is not None:
@@ -168,7 +171,7 @@ def clean_period(
     cleaned = keep_positive_passengers(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_no_zero_passengers(cleaned)
-        overwrite_parquet(cleaned, silver_file)
+        overwrite_parquet(cleaned.drop("source_file") if partition_folder else cleaned, silver_file)
         write_table(cleaned, jdbc_url, jdbc_table, mode="append", properties=jdbc_properties)
     finally:
         cleaned.unpersist()
@@ -198,6 +201,15 @@ def backfill_silver(
         write_table(rows, jdbc_url, table_template.format(type=t), mode="append", properties=jdbc_properties)
 
 
+def clean_mixed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Read many landed trip files whose passenger count is bigint in some and double in others, recover each
+    row's period from its file name, and keep positive passenger counts (as double)."""
+    from silverline.sources.files import read_parquet_reconciled
+
+    landed = read_parquet_reconciled(spark, landing_dir, TRIP_FILE_SCHEMA)
+    return keep_positive_passengers(landed)
+
+
 def read_trip_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """Silver trips with ``source_file`` recovered from the period folders."""
     return spark.read.schema(SILVER_TRIP_SCHEMA).parquet(silver_dir).select(*SILVER_TRIP_SCHEMA.fieldNames())

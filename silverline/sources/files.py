@@ -52,15 +52,20 @@ def filesystem_for(path: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _first_line(path: str) -> str | None:
+def _first_line(path: str, limit: int = 1 << 20) -> str | None:
+    """The first line of a (possibly gzip-compressed) text file, read in chunks without loading the file."""
     filesystem, inner = filesystem_for(path)
     with filesystem.open_input_stream(inner, compression=None) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-        buf = io.BufferedReader(stream) if not hasattr(stream, "readline") else stream
-        line = buf.readline()
-    if not line:
+        buf = b""
+        while b"\n" not in buf and len(buf) < limit:
+            chunk = stream.read(65536)
+            if not chunk:
+                break
+            buf += chunk
+    if not buf:
         return None
-    return line.decode("utf-8-sig").rstrip("\r\n")
+    return buf.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,3 +156,50 @@ def read_object(spark: SparkSession, bucket: str, key: str, csv_options: dict[st
         opts.update(csv_options or {})
         return spark.read.options(**opts).csv(escape_glob(uri))
     raise ValueError(f"cannot tell the format of object {key!r} from its extension")
+
+
+def _footer_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        sigs = []
+        for p in pdf["path"]:
+            filesystem, inner = filesystem_for(p)
+            with filesystem.open_input_file(inner) as f:
+                schema = pq.read_schema(f)
+            sigs.append(";".join(f"{fld.name}:{fld.type}" for fld in schema))
+        yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
+
+
+def read_parquet_reconciled(
+    spark: SparkSession, prefix: str, target: StructType, file_column: str | None = "source_file"
+) -> DataFrame:
+    """Read Parquet files whose column types differ between files (say bigint in some, double in others).
+
+    Footers are read on the executors and files are grouped by their stored schema; each group is scanned
+    with its own schema, cast by name to ``target`` and the groups are unioned.  No file is skipped.
+    """
+    groups = (
+        list_files(spark, prefix)
+        .where(~F.col("path").endswith(".crc"))
+        .mapInPandas(_footer_signatures, "path string, signature string")
+        .groupBy("signature")
+        .agg(F.collect_list("path").alias("paths"))
+        .collect()
+    )
+    frames = []
+    for g in groups:
+        df = spark.read.parquet(*[escape_glob(p) for p in sorted(g["paths"])])
+        cols = [
+            (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields
+        ]
+        if file_column:
+            cols.insert(0, decoded_file_name(F.col("_metadata.file_name")).alias(file_column))
+        frames.append(df.select(*cols))
+    if not frames:
+        raise FileNotFoundError(f"no files under {prefix}")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
