@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _GLOB_CHARS = "\\[]{}*?"
+# Stands in, while parsing, for a quoted empty field ("") so that it stays an empty text, apart from an
+# unquoted empty field, which is missing (NULL).
+EMPTY_TEXT_MARK = "\u0001"
+
+
+def keep_empty_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Turn the quoted-empty marker back into ``''`` in text columns."""
+    cols = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(c)) for c in cols})
 
 
 def escape_glob(path: str) -> str:
@@ -97,6 +106,7 @@ def read_csv_by_header(
     """Read every CSV file under ``prefix`` with its own header and union the files by column name.
 
     Columns are text unless ``infer`` is set (types inferred per header group) or ``types`` casts them by name.
+    A quoted empty field (``""``) is the empty text and an unquoted empty field is NULL.
     ``file_column`` receives each row's file name, exactly as stored.  Files with only a header add no rows;
     columns missing from some files are NULL there.
     """
@@ -116,10 +126,14 @@ def read_csv_by_header(
         if infer:
             reader = reader.option("inferSchema", "true")
         else:
-            reader = reader.schema(StructType([StructField(n, StringType()) for n in names])).option(
-                "enforceSchema", "false"
+            reader = (
+                reader.schema(StructType([StructField(n, StringType()) for n in names]))
+                .option("enforceSchema", "false")
+                .option("emptyValue", EMPTY_TEXT_MARK)
             )
         df = reader.csv([escape_glob(p) for p in sorted(g["paths"])])
+        if not infer:
+            df = keep_empty_text(df, names)
         if file_column:
             df = df.withColumn(file_column, decoded_file_name(F.col("_metadata.file_name")))
         frames.append(df)
