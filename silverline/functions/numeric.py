@@ -30,9 +30,13 @@ def is_present(df: DataFrame, name: str) -> Column:
 
 
 def positive(df: DataFrame, name: str) -> Column:
-    """``value > 0`` that is false for NULL and NaN (Spark orders NaN above every number)."""
+    """``value > 0`` that never holds for NaN (Spark orders NaN above every number) and is NULL for NULL.
+
+    Left bare so that a filter on it reaches the Parquet scan; wrap it in ``coalesce(..., False)`` before
+    negating it.
+    """
     c = F.col(name)
     cond = c > 0
     if is_floating(df, name):
         cond = cond & ~F.isnan(c)
-    return F.coalesce(cond, F.lit(False))
+    return cond
