@@ -81,7 +81,7 @@ def walk_to_top(nodes: DataFrame, node: str = "emp_id", parent: str = "superior_
     """For each node follow parent links to the top: ``(node, top, depth, broken)``.
 
     Pointer jumping: every unfinished node replaces its pointer by its pointer's pointer and adds the depths,
-    so a chain of length d is resolved in about log2(d) joins.  A walk ends at a node without a parent
+    so a chain of length d is resolved in about log2(d) joins; only the nodes still walking are shuffled.  A walk ends at a node without a parent
     (``broken`` false) or whose parent is no node (``broken`` true).  Nodes that never finish lie on or lead
     into a cycle; they get NULL top and depth and ``broken`` true.  Each round is checkpointed to cut lineage.
     """
@@ -104,15 +104,16 @@ def walk_to_top(nodes: DataFrame, node: str = "emp_id", parent: str = "superior_
             F.col("done").alias("o_done"),
             F.col("broken").alias("o_broken"),
         )
-        step = state.join(other, (~F.col("done")) & (F.col("ptr") == F.col("o_id")), "left")
-        jump = ~F.col("done") & F.col("o_id").isNotNull()
-        state = step.select(
+        walking = state.where(~F.col("done")).join(other, F.col("ptr") == F.col("o_id"), "left")
+        jump = F.col("o_id").isNotNull()
+        stepped = walking.select(
             "id",
             F.when(jump, F.col("o_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(jump, F.col("depth") + F.col("o_depth")).otherwise(F.col("depth")).alias("depth"),
             F.when(jump, F.col("o_done")).otherwise(F.col("done")).alias("done"),
             F.when(jump, F.col("o_broken")).otherwise(F.col("broken")).alias("broken"),
-        ).checkpoint()
+        )
+        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
         still_open = state.where(~F.col("done")).count()
         if still_open == open_now:
             break
