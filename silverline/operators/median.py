@@ -1,9 +1,16 @@
 """Exact upper median: the value at 0-based position ``floor(k / 2)`` of the sorted present values.
 
-``[1, 2, 3, 4]`` gives 3, which neither ``median`` nor ``percentile_approx`` returns.  The plan first counts each
-distinct value per group (a map-side combined aggregate, so a hot group is split across all tasks and repeats
-collapse), then runs a cumulative sum over the distinct values of each group.  One task therefore sorts the
-distinct values of a group, never its rows.
+``[1, 2, 3, 4]`` gives 3, which neither ``median`` nor ``percentile_approx`` returns.  The plan never puts a
+group into one task:
+
+1. count each distinct value per group (a map-side combined aggregate, so repeats collapse before the shuffle);
+2. range-partition those ``(group, value, count)`` rows by group and value, so a hot group with many distinct
+   values spreads over many tasks;
+3. in each slice (one group's part of one range partition) take the running count, and add the counts of the
+   group's earlier slices, a small table of one row per slice;
+4. keep the value whose global running count first passes ``floor(n / 2)``.
+
+The sliced counts are checkpointed into ``spark.checkpoint.dir`` once, which also cuts their lineage.
 """
 
 from __future__ import annotations
@@ -12,26 +19,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.numeric import is_floating, is_present, nan_to_null
+from silverline.workspace import shared_root
 
 
-def upper_median(df: DataFrame, value: str, by: list[str] | None = None, out: str = "median") -> DataFrame:
+def upper_median(
+    df: DataFrame, value: str, by: list[str] | None = None, out: str = "median", partitions: int | None = None
+) -> DataFrame:
     """Per group of ``by``: ``n`` present values (NULL and NaN left out) and their upper median ``out``.
 
     Groups with no present value do not appear; join to the group counts when they must.
     """
     by = list(by or [])
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     present = df.where(is_present(df, value))
     hist = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__c"))
-    grp = Window.partitionBy(*by)
-    run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        hist.withColumn("__cum", F.sum("__c").over(run))
-        .withColumn("n", F.sum("__c").over(grp))
-        .withColumn("__k", F.floor(F.col("n") / 2))
+    # The slice id is stored with the rows (checkpointed once), so both uses below see the same slices even if
+    # a range partitioner sampled again would draw other bounds.
+    ranged = (
+        hist.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in by], F.col(value).asc())
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint()
     )
-    return ranked.where((F.col("__cum") - F.col("__c") <= F.col("__k")) & (F.col("__cum") > F.col("__k"))).select(
-        *by, "n", F.col(value).alias(out)
+    in_slice = Window.partitionBy("__pid", *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("__local", F.sum("__c").over(in_slice))
+    slices = ranged.groupBy("__pid", *by).agg(F.sum("__c").alias("__slice"))
+    earlier = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        slices.withColumn("__before", F.coalesce(F.sum("__slice").over(earlier), F.lit(0)))
+        .withColumn("n", F.sum("__slice").over(Window.partitionBy(*by)))
+        .select(F.col("__pid").alias("__opid"), *[F.col(c).alias(f"__o_{c}") for c in by], "__before", "n")
     )
+    cond = F.col("__pid") == F.col("__opid")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    joined = local.join(offsets, cond)
+    cum = F.col("__before") + F.col("__local")
+    k = F.floor(F.col("n") / 2)
+    return joined.where((cum - F.col("__c") <= k) & (cum > k)).select(*by, "n", F.col(value).alias(out))
 
 
 def column_upper_medians(df: DataFrame, columns: list[str]) -> DataFrame:

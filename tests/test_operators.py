@@ -68,6 +68,16 @@ def test_grouped_upper_median_matches_brute_force(spark, rows):
     assert got == want
 
 
+def test_hot_group_spread_over_many_slices(spark):
+    rng = random.Random(3)
+    rows = [(0, rng.randint(0, 5000)) for _ in range(3000)] + [(1, v) for v in (5, 1, 9)] + [(None, 2), (None, 4)]
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = {r["g"]: (r["n"], r["median"]) for r in upper_median(df, "v", by=["g"], partitions=7).collect()}
+    for g in (0, 1, None):
+        vals = [v for gg, v in rows if gg == g]
+        assert got[g] == (len(vals), brute_upper_median(vals))
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.floats(-100, 100, allow_nan=False)), min_size=1, max_size=30))
 def test_imputation_never_changes_present_values(spark, values):
