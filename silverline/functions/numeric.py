@@ -40,3 +40,8 @@ def positive(df: DataFrame, name: str) -> Column:
     if is_floating(df, name):
         cond = cond & ~F.isnan(c)
     return cond
+
+
+def member_of(c: Column | str, values: list) -> Column:
+    """``c IN values`` as a plain boolean: a missing value is never a member (false, not NULL)."""
+    return F.coalesce(_col(c).isin(*values), F.lit(False))

@@ -38,6 +38,12 @@ def impute_and_export(df: DataFrame, csv_dir: str) -> None:
     export_csv(impute_upper_median(df, PASSENGER_NUMERIC), csv_dir)
 
 
+def impute_passenger_files(spark: SparkSession, csv_prefix: str, csv_dir: str) -> None:
+    """The whole imputation job over raw files: read the passenger CSV files with inferred types, keep the six
+    numeric columns, fill gaps with upper medians and export CSV."""
+    impute_and_export(read_passenger_files(spark, csv_prefix), csv_dir)
+
+
 def passenger_median_impute(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Imputed numeric passenger columns, exported as CSV with a header and read back."""
     csv_dir = csv_dir or new_work_dir(spark, "passengers-imputed")
@@ -125,7 +131,7 @@ def score_passengers(df: DataFrame, fills: DataFrame, model) -> DataFrame:
     prob = vector_to_array("probability")[1]
     return scored.select(
         "PassengerId",
-        (F.col("PassengerId") % 2 == 1).alias("held_out"),
+        (F.pmod("PassengerId", F.lit(2)) == 1).alias("held_out"),
         prob.alias("probability"),
         (prob >= 0.5).cast("int").alias("predicted"),
     )
@@ -134,7 +140,7 @@ def score_passengers(df: DataFrame, fills: DataFrame, model) -> DataFrame:
 def passenger_survival_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on even PassengerId rows (medians included), save the model and score every passenger."""
     df = passengers(spark, tables_dir)
-    train = df.where(F.col("PassengerId") % 2 == 0)
+    train = df.where(F.pmod("PassengerId", F.lit(2)) == 0)
     model_dir = model_dir or new_work_dir(spark, "survival-model")
     fills, model = fit_survival_model(train, model_dir)
     return score_passengers(df, fills, model)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators.dedup import one_row_per_key
 from silverline.operators.joins import bounded_broadcast
 from silverline.operators.ranking import top_n
 from silverline.plans.tables import table
@@ -46,7 +47,7 @@ def staff_distinct_name_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_one_row_per_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole employee row per distinct age (NULL age is one group); which row survives is arbitrary."""
-    return staff(spark, tables_dir).dropDuplicates(["age"])
+    return one_row_per_key(staff(spark, tables_dir), ["age"])
 
 
 def staff_name_alias(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from silverline.functions.numeric import is_present, nan_to_null, positive
+from silverline.functions.numeric import is_present, member_of, nan_to_null, positive
 from silverline.operators.dedup import exact_repeats
 from silverline.operators.median import upper_median
 from silverline.operators.quality import expect_none
@@ -130,8 +130,8 @@ ZERO_PASSENGERS = "zero_passenger_rows"
 
 
 def zero_passenger(df: DataFrame) -> Column:
-    """Rows whose passenger count equals 0 (NULL, NaN and negative values are not counted)."""
-    return F.coalesce(F.col("passenger_count") == 0, F.lit(False))
+    """Rows whose passenger count is in ``[0]`` (NULL, NaN and negative values are not counted)."""
+    return member_of("passenger_count", [0])
 
 
 def keep_positive_passengers(df: DataFrame) -> DataFrame:

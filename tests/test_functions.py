@@ -98,3 +98,22 @@ def test_period_manifest(spark):
         ("yellow", 2021, 1, "yellow_tripdata_2021-01.parquet"),
     ]
 
+
+
+def test_monthly_manifest_and_membership(spark):
+    from silverline.functions.numeric import member_of
+    from silverline.ingest.manifest import monthly_manifest
+
+    tys = spark.createDataFrame([("yellow", "2020")], "type string, year string")
+    got = [r["file_name"] for r in monthly_manifest(tys, 1, 2).orderBy("month").collect()]
+    assert got == ["yellow_tripdata_2020-01.parquet", "yellow_tripdata_2020-02.parquet"]
+    df = spark.createDataFrame([(0.0,), (None,), (float("nan"),), (1.0,)], "p double")
+    assert [r[0] for r in df.select(member_of("p", [0])).collect()] == [True, False, False, False]
+
+
+def test_one_row_per_key_with_order(spark):
+    from silverline.operators.dedup import one_row_per_key
+
+    df = spark.createDataFrame([(30, 5, "a"), (30, 2, "b"), (None, 9, "c"), (None, 1, "d")], "age int, id int, n string")
+    got = sorted((r["age"] is None, r["id"], r["n"]) for r in one_row_per_key(df, ["age"], "id").collect())
+    assert got == [(False, 2, "b"), (True, 1, "d")]
