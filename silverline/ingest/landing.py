@@ -87,7 +87,7 @@ def land(
     status_dir = status_dir or new_work_dir(spark, "landing-status")
     spread = manifest.select("url", "object_name").repartition(parallelism, "object_name")
     status = spread.mapInPandas(_fetcher(store_root, fail_fast, timeout), STATUS_SCHEMA)
-    status.write.mode("overwrite").parquet(status_dir)
+    status.write.mode("errorifexists").parquet(status_dir)
     return spark.read.parquet(status_dir)
 
 

@@ -119,7 +119,7 @@ def fit_survival_model(train: DataFrame, model_dir: str | None = None):
     )
     model = pipeline.fit(prepared.withColumn("Survived", F.col("Survived").cast("double")))
     if model_dir:
-        model.write().overwrite().save(model_dir)
+        model.write().save(model_dir)
     return fills, model
 
 

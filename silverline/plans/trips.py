@@ -28,7 +28,7 @@ from silverline.operators.quality import expect_none
 from silverline.operators.ranking import top_n
 from silverline.operators.typing import accepted_rows, rejected_rows, type_text_columns
 from silverline.plans.tables import TRIP_COLUMNS, table
-from silverline.sinks.files import overwrite_parquet, write_partitioned
+from silverline.sinks.files import write_new_parquet, write_partitioned
 from silverline.sinks.jdbc import write_table
 from silverline.workspace import new_work_dir, scratch_database_url
 
@@ -147,31 +147,28 @@ def check_no_zero_passengers(df: DataFrame) -> None:
 def clean_period(
     spark: SparkSession,
     bronze_file: str,
-    silver_file: str,
+    source_file: str,
+    silver_dir: str,
     jdbc_url: str,
     jdbc_table: str,
     jdbc_properties: dict[str, str] | None = None,
-    source_file: str | None = None,
-    partition_folder: bool = False,
 ) -> int:
     """Clean one landed period file and publish it to silver and the database.
 
-    Logs and returns the number of zero-passenger rows seen before filtering, keeps positive passenger counts,
-    fails before any write if a zero-passenger row remains, then replaces ``silver_file`` (that period only)
-    and appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.
-    ``source_file`` names the period's file in the output rows; with ``partition_folder`` the silver object is a
-    ``source_file=`` folder of a partitioned dataset, so the column is left to the folder name there.
+    ``source_file`` is the period's file name; it becomes a column of every row.  The job logs and returns the
+    number of zero-passenger rows seen before filtering, keeps positive passenger counts and fails before any
+    write if a zero-passenger row remains.  It then replaces that period's object in ``silver_dir`` (the
+    folder ``source_file=<name>``, through dynamic partition overwrite, so no other period is touched) and
+    appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.
     """
-    bronze = spark.read.parquet(bronze_file)
-    if source_file is not None:
-        bronze = bronze.withColumn("source_file", F.lit(source_file))
-        bronze = bronze.select("source_file", *[c for c in bronze.columns if c != "source_file"])
+    bronze = spark.read.parquet(bronze_file).withColumn("source_file", F.lit(source_file))
+    bronze = bronze.select("source_file", *[c for c in bronze.columns if c != "source_file"])
     zeros = bronze.agg(F.count_if(zero_passenger(bronze)).alias("z")).first()["z"]
     log.info("%s: %d zero-passenger rows before filtering", bronze_file, zeros)
     cleaned = keep_positive_passengers(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_no_zero_passengers(cleaned)
-        overwrite_parquet(cleaned.drop("source_file") if partition_folder else cleaned, silver_file)
+        write_partitioned(cleaned, silver_dir, ["source_file"], mode="overwrite")
         write_table(cleaned, jdbc_url, jdbc_table, mode="append", properties=jdbc_properties)
     finally:
         cleaned.unpersist()
@@ -241,7 +238,7 @@ def trip_text_rejects_of(text: DataFrame) -> DataFrame:
 def trip_text_rejects(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine the text trip rows whose fields fail their types, and read the quarantine back."""
     quarantine_dir = quarantine_dir or new_work_dir(spark, "trips-quarantine")
-    trip_text_rejects_of(table(spark, tables_dir, "trip_text_rows")).write.mode("overwrite").parquet(quarantine_dir)
+    write_new_parquet(trip_text_rejects_of(table(spark, tables_dir, "trip_text_rows")), quarantine_dir)
     return spark.read.parquet(quarantine_dir)
 
 
@@ -269,7 +266,7 @@ def load_trip_csv(
     typed = type_trip_text(text.select(*TRIP_TYPES.keys()))
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_rows(typed, TRIP_TYPES).write.mode("overwrite").parquet(quarantine_dir)
+        rejected_rows(typed, TRIP_TYPES).write.mode("append").parquet(quarantine_dir)
         accepted = accepted_rows(typed, TRIP_TYPES)
         zeros = accepted.agg(F.count_if(zero_passenger(accepted)).alias("z")).first()["z"]
         log.info("%s: %d zero-passenger rows before filtering", csv_path, zeros)

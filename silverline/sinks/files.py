@@ -26,12 +26,13 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "ap
     writer.parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet object at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def write_new_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new Parquet dataset at ``path``; an existing path is an error, never deleted."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header row and no index column; ``single_file`` coalesces to one part."""
+    """Write ``df`` as CSV with a header row and no index column to the new folder ``path`` (an existing
+    folder is an error, never deleted); ``single_file`` coalesces to one part."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("errorifexists").option("header", "true").csv(path)

@@ -4,6 +4,8 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
+
 from silverline.ingest.landing import land, land_raw_files
 from silverline.operators.quality import ExpectationError
 from silverline.plans import trips
@@ -41,12 +43,16 @@ def test_monthly_clean_counts_zeros_and_publishes_once(spark):
     df = _trip_rows(spark, counts).drop("source_file")
     bronze = fresh("bronze") + "/yellow_tripdata_2021-03.parquet"
     df.write.parquet(bronze)
-    silver = fresh("silver") + "/yellow_tripdata_2021-03.parquet"
+    silver = fresh("silver") + "/trips"
+    other = _trip_rows(spark, [3.0]).withColumn("source_file", F.lit("green_tripdata_2021-03.parquet"))
+    write_partitioned(other, silver, ["source_file"], mode="overwrite")
     url = scratch_database_url(spark).replace(";create", "_monthly;create")
-    zeros = trips.clean_period(spark, bronze, silver, url, "silver.yellow_cab_data", source_file="yellow_tripdata_2021-03.parquet")
+    name = "yellow_tripdata_2021-03.parquet"
+    zeros = trips.clean_period(spark, bronze, name, silver, url, "silver.yellow_cab_data")
     assert zeros == 1
-    trips.clean_period(spark, bronze, silver, url, "silver.yellow_cab_data", source_file="yellow_tripdata_2021-03.parquet")
-    assert sorted(r[0] for r in spark.read.parquet(silver).select("passenger_count").collect()) == [1.0, 6.0]
+    trips.clean_period(spark, bronze, name, silver, url, "silver.yellow_cab_data")
+    got = sorted((r[0], r[1]) for r in trips.read_trip_silver(spark, silver).select("source_file", "passenger_count").collect())
+    assert got == [("green_tripdata_2021-03.parquet", 3.0), (name, 1.0), (name, 6.0)]
     db = spark.read.jdbc(url, "silver.yellow_cab_data")
     assert db.count() == 4  # the database table is appended to on every run
 
