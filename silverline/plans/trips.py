@@ -351,7 +351,7 @@ def trip_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = trips(spark, tables_dir)
 
     def cents(c: str) -> Column:
-        return F.sum(F.col(c).try_cast("decimal(18,2)")).cast("decimal(38,2)")
+        return F.sum(F.col(c).try_cast("decimal(36,2)")).cast("decimal(38,2)")
 
     return df.groupBy(
         period_type().alias("taxi_type"), period_year().alias("year"), period_month().alias("month")
@@ -407,6 +407,21 @@ def trip_duration_median_by_zone(spark: SparkSession, tables_dir: str) -> DataFr
     return med.select("PULocationID", F.col("n").alias("trips"), "median_duration_s")
 
 
+def trip_zone_pair_median_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upper-median trip duration in seconds per pickup and drop-off zone pair (negative durations left out).
+
+    Tens of thousands of pairs under a skewed pickup key: the median's range slices spread the hot pairs.
+    """
+    df = trips(spark, tables_dir)
+    dur = df.select(
+        "PULocationID",
+        "DOLocationID",
+        F.expr("timestampdiff(SECOND, tpep_pickup_datetime, tpep_dropoff_datetime)").cast("bigint").alias("duration_s"),
+    ).where(F.col("duration_s") >= 0)
+    med = upper_median(dur, "duration_s", by=["PULocationID", "DOLocationID"], out="median_duration_s")
+    return med.select("PULocationID", "DOLocationID", F.col("n").alias("trips"), "median_duration_s")
+
+
 def trip_top_zones_per_day(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` pickup zones with the most trips on each pickup date."""
     df = trips(spark, tables_dir)
@@ -515,9 +530,9 @@ SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL HAVING count(*) >= 2
 
 TRIP_MONTHLY_REVENUE_SQL = TRIP_PERIODS_SQL + """
 SELECT taxi_type, y AS year, m AS month, count(*) AS trips,
-       CAST(sum(CAST(fare_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS fare_sum,
-       CAST(sum(CAST(tip_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS tip_sum,
-       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_sum
+       CAST(sum(CAST(fare_amount AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS fare_sum,
+       CAST(sum(CAST(tip_amount AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS tip_sum,
+       CAST(sum(CAST(total_amount AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS total_sum
 FROM p GROUP BY taxi_type, y, m
 """
 
@@ -547,6 +562,15 @@ SELECT PULocationID, count(*) AS trips, list_sort(list(s))[count(*) // 2 + 1] AS
 FROM d WHERE s >= 0 GROUP BY PULocationID
 """
 
+TRIP_ZONE_PAIR_MEDIAN_DURATION_SQL = """
+WITH d AS (
+    SELECT PULocationID, DOLocationID, date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s
+    FROM trip_records
+)
+SELECT PULocationID, DOLocationID, count(*) AS trips, list_sort(list(s))[count(*) // 2 + 1] AS median_duration_s
+FROM d WHERE s >= 0 GROUP BY PULocationID, DOLocationID
+"""
+
 TRIP_TOP_ZONES_PER_DAY_SQL = """
 WITH per AS (
     SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID, count(*) AS trips
