@@ -12,6 +12,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -110,13 +111,16 @@ def read_csv_by_header(
     ``file_column`` receives each row's file name, exactly as stored.  Files with only a header add no rows;
     columns missing from some files are NULL there.
     """
-    groups = (
-        file_headers(spark, prefix, glob)
-        .where(F.col("header").isNotNull())
-        .groupBy("header")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
-    )
+    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        distinct = [r["header"] for r in headers.select("header").distinct().collect()]
+        if len(distinct) == 1:
+            # one layout: scan the prefix itself, with no list of files passing through the driver
+            groups = [{"header": distinct[0], "paths": None}]
+        else:
+            groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    finally:
+        headers.unpersist()
     frames = []
     for g in groups:
         names = _split_header(g["header"], sep)
@@ -131,7 +135,13 @@ def read_csv_by_header(
                 .option("enforceSchema", "false")
                 .option("emptyValue", EMPTY_TEXT_MARK)
             )
-        df = reader.csv([escape_glob(p) for p in sorted(g["paths"])])
+        if g["paths"] is None:
+            reader = reader.option("recursiveFileLookup", "true")
+            if glob:
+                reader = reader.option("pathGlobFilter", glob)
+            df = reader.csv(prefix)
+        else:
+            df = reader.csv([escape_glob(p) for p in sorted(g["paths"])])
         if not infer:
             df = keep_empty_text(df, names)
         if file_column:
@@ -193,17 +203,25 @@ def read_parquet_reconciled(
     Footers are read on the executors and files are grouped by their stored schema; each group is scanned
     with its own schema, cast by name to ``target`` and the groups are unioned.  No file is skipped.
     """
-    groups = (
-        list_files(spark, prefix)
-        .where(~F.col("path").endswith(".crc"))
+    footers = (
+        list_files(spark, prefix, glob="*.parquet")
         .mapInPandas(_footer_signatures, "path string, signature string")
-        .groupBy("signature")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        distinct = [r["signature"] for r in footers.select("signature").distinct().collect()]
+        if len(distinct) == 1:
+            groups = [{"signature": distinct[0], "paths": None}]
+        else:
+            groups = footers.groupBy("signature").agg(F.collect_list("path").alias("paths")).collect()
+    finally:
+        footers.unpersist()
     frames = []
     for g in groups:
-        df = spark.read.parquet(*[escape_glob(p) for p in sorted(g["paths"])])
+        if g["paths"] is None:
+            df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(prefix)
+        else:
+            df = spark.read.parquet(*[escape_glob(p) for p in sorted(g["paths"])])
         cols = [
             (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in target.fields
