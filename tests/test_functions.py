@@ -1,7 +1,10 @@
 """Column functions and row-level operators on small rows built here, odd ones included."""
 
 import datetime as dt
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from silverline.functions.dates import clock_hour, day_first_date, file_quarter_label, quarter_label
@@ -117,3 +120,23 @@ def test_one_row_per_key_with_order(spark):
     df = spark.createDataFrame([(30, 5, "a"), (30, 2, "b"), (None, 9, "c"), (None, 1, "d")], "age int, id int, n string")
     got = sorted((r["age"] is None, r["id"], r["n"]) for r in one_row_per_key(df, ["age"], "id").collect())
     assert got == [(False, 2, "b"), (True, 1, "d")]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="aB _-Zé", min_size=1, max_size=6), min_size=1, max_size=5, unique=True))
+def test_name_normalisation_is_idempotent(names):
+    once = [normalise_name(n) for n in names]
+    assert [normalise_name(n) for n in once] == once
+    try:
+        mapped = name_mapping(names)
+    except ColumnCollisionError:
+        assert len(set(once)) < len(once)
+    else:
+        assert [m[2] for m in mapped] == once
+
+
+def test_positive_filter_is_idempotent(spark):
+    df = spark.createDataFrame([(1.0,), (0.0,), (-2.0,), (None,), (float("nan"),), (3.5,)], "p double")
+    once = df.where(positive(df, "p"))
+    twice = once.where(positive(once, "p"))
+    assert sorted(r[0] for r in once.collect()) == sorted(r[0] for r in twice.collect()) == [1.0, 3.5]

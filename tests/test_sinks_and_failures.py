@@ -126,3 +126,18 @@ def test_reconciled_parquet_and_object_scan(spark):
     assert read_object(spark, root, "x.csv").first()["b"] == "hello"
     with pytest.raises(ValueError):
         read_object(spark, root, "x.json")
+
+
+def test_failed_check_writes_no_sink(spark, monkeypatch):
+    # a broken filter that lets zero-passenger rows through must stop the job before any write
+    monkeypatch.setattr(trips, "keep_positive_passengers", lambda df: df)
+    df = _trip_rows(spark, [1.0, 0.0]).drop("source_file")
+    bronze = fresh("bronze") + "/yellow_tripdata_2021-04.parquet"
+    df.write.parquet(bronze)
+    silver = fresh("silver") + "/trips"
+    url = scratch_database_url(spark).replace(";create", "_failed;create")
+    with pytest.raises(ExpectationError):
+        trips.clean_period(spark, bronze, "yellow_tripdata_2021-04.parquet", silver, url, "silver.yellow_cab_data")
+    assert not os.path.exists(silver)
+    with pytest.raises(Exception):
+        spark.read.jdbc(url, "silver.yellow_cab_data").count()
