@@ -10,6 +10,7 @@ from silverline.operators.dedup import one_row_per_key
 from silverline.operators.joins import bounded_broadcast
 from silverline.operators.ranking import top_n
 from silverline.plans.tables import table
+from silverline.workspace import shared_root
 
 # An optional sign followed only by decimal digits (leading zeros allowed), after trimming spaces.
 INTEGER_KEY_PATTERN = r"^[+-]?\d+\z"
@@ -86,6 +87,7 @@ def walk_to_top(nodes: DataFrame, node: str = "emp_id", parent: str = "superior_
     (``broken`` false) or whose parent is no node (``broken`` true).  Nodes that never finish lie on or lead
     into a cycle; they get NULL top and depth and ``broken`` true.  Each round is checkpointed to cut lineage.
     """
+    shared_root(nodes.sparkSession)
     base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
     known = base.select(F.col("id").alias("pid")).distinct()
     first = base.join(known, F.col("parent") == F.col("pid"), "left")

@@ -103,11 +103,13 @@ def read_csv_by_header(
     file_column: str | None = "source_file",
     glob: str | None = None,
     options: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read every CSV file under ``prefix`` with its own header and union the files by column name.
 
     Columns are text unless ``infer`` is set (types inferred per header group) or ``types`` casts them by name.
-    A quoted empty field (``""``) is the empty text and an unquoted empty field is NULL.
+    A quoted empty field (``""``) is the empty text and an unquoted empty field is NULL.  ``multi_line`` allows
+    line breaks inside quoted fields, at the price of reading each file in one task.
     ``file_column`` receives each row's file name, exactly as stored.  Files with only a header add no rows;
     columns missing from some files are NULL there.
     """
@@ -124,7 +126,7 @@ def read_csv_by_header(
     frames = []
     for g in groups:
         names = _split_header(g["header"], sep)
-        reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", "false")
+        reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", str(multi_line).lower())
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         if infer:

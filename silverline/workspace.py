@@ -15,20 +15,23 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set one up only on a local master when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or given to ``setCheckpointDir``).
+
+    Only on a local master, when neither is set, a fresh temporary folder becomes the checkpoint folder.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if root:
-            return root.rstrip("/")
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder on shared storage before running silverline jobs")
-        root = tempfile.mkdtemp(prefix="silverline-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {_CONF} to a folder on shared storage before running silverline jobs")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="silverline-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
