@@ -147,5 +147,5 @@ def test_csv_by_header_multi_line_fields(spark):
     root = fresh("raw")
     with open(f"{root}/notes.csv", "w") as f:
         f.write('a,b\n"line one\nline two",2\n"",3\n,4\n')
-    got = sorted(tuple(r) for r in read_csv_by_header(spark, root, multi_line=True).select("a", "b").collect())
-    assert got == [(None, "4"), ("", "3"), ("line one\nline two", "2")]
+    got = {r["b"]: r["a"] for r in read_csv_by_header(spark, root, multi_line=True).collect()}
+    assert got == {"2": "line one\nline two", "3": "", "4": None}
