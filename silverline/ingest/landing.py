@@ -27,12 +27,12 @@ class LandingError(RuntimeError):
     """A fetch failed under the fail-fast policy."""
 
 
-def _store(url: str, dest: str, timeout: float) -> int:
+def _store(url: str, dest: str, timeout: float, keep_existing: bool) -> int:
     from pyarrow import fs as pafs
 
     filesystem, path = filesystem_for(dest)
     info = filesystem.get_file_info(path)
-    if info.type == pafs.FileType.File:
+    if keep_existing and info.type == pafs.FileType.File:
         return int(info.size)
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
@@ -56,7 +56,7 @@ def _fetcher(store_root: str, fail_fast: bool, timeout: float):
                 try:
                     if name.endswith("/"):
                         raise ValueError("the URL names no file (empty base name)")
-                    size = _store(url, f"{store_root.rstrip('/')}/{name}", timeout)
+                    size = _store(url, f"{store_root.rstrip('/')}/{name}", timeout, keep_existing=not fail_fast)
                     out.append((url, name, "ok", size, None))
                 except Exception as exc:  # every failure becomes a status row or stops the run
                     if fail_fast:
@@ -80,8 +80,9 @@ def land(
 ) -> DataFrame:
     """Fetch each ``(url, object_name)`` of ``manifest`` to ``store_root/object_name``.
 
-    ``fail_fast`` stops the run at the first failed fetch (files stored before it stay); otherwise each
-    failure is recorded and the rest go on.  Returns ``(url, object_name, status, bytes, error)``.
+    ``fail_fast`` stops the run at the first failed fetch (files stored before it stay), and a rerun fetches
+    every file again and moves it over the stored one.  Otherwise each failure is recorded, the rest go on, and
+    files already stored whole are kept.  Returns ``(url, object_name, status, bytes, error)``.
     """
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     status_dir = status_dir or new_work_dir(spark, "landing-status")

@@ -101,7 +101,8 @@ def fit_survival_model(train: DataFrame, model_dir: str | None = None):
     """Fit imputation medians and a logistic-regression survival model on ``train``.
 
     Returns ``(fills, model)``: the one-row table of medians from the training rows, and the fitted pipeline
-    (sex index, feature vector, standard scaling, logistic regression), saved to ``model_dir`` when given.
+    (sex index, feature vector, standard scaling, logistic regression).  With ``model_dir`` both are saved
+    there (``pipeline/`` and ``medians/``) for :func:`load_survival_model`.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -119,10 +120,18 @@ def fit_survival_model(train: DataFrame, model_dir: str | None = None):
     )
     model = pipeline.fit(prepared.withColumn("Survived", F.col("Survived").cast("double")))
     if model_dir:
-        model.write().save(model_dir)
+        model.write().save(f"{model_dir}/pipeline")
+        fills.write.mode("errorifexists").parquet(f"{model_dir}/medians")
     return fills, model
 
 
+def load_survival_model(spark, model_dir: str):
+    """The ``(fills, model)`` pair saved by :func:`fit_survival_model`, for scoring new passengers."""
+    from pyspark.ml import PipelineModel
+
+    return spark.read.parquet(f"{model_dir}/medians"), PipelineModel.load(f"{model_dir}/pipeline")
+
+
 def score_passengers(df: DataFrame, fills: DataFrame, model) -> DataFrame:
     """Impute with the training medians and score every row: probability of survival and the 0/1 call."""
     from pyspark.ml.functions import vector_to_array

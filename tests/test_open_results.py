@@ -118,3 +118,17 @@ def test_survival_model_quality(spark, mid_dir):
     acc = held.select(F.avg((F.col("predicted") == F.col("Survived")).cast("double"))).first()[0]
     assert auc >= 0.75 and acc >= 0.68
     assert scored.count() == labels.count()
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, small_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    model_dir = tempfile.mkdtemp(prefix="silverline-model-") + "/m"
+    df = spark.read.parquet(f"{small_dir}/passenger_manifest.parquet")
+    fills, model = passengers.fit_survival_model(df.where(F.pmod("PassengerId", F.lit(2)) == 0), model_dir)
+    again = passengers.load_survival_model(spark, model_dir)
+    a = {r["PassengerId"]: r["probability"] for r in passengers.score_passengers(df, fills, model).collect()}
+    b = {r["PassengerId"]: r["probability"] for r in passengers.score_passengers(df, *again).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)

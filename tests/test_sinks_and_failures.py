@@ -149,3 +149,17 @@ def test_csv_by_header_multi_line_fields(spark):
         f.write('a,b\n"line one\nline two",2\n"",3\n,4\n')
     got = {r["b"]: r["a"] for r in read_csv_by_header(spark, root, multi_line=True).collect()}
     assert got == {"2": "line one\nline two", "3": "", "4": None}
+
+
+def test_fail_fast_rerun_replaces_objects(spark):
+    src = fresh("remote")
+    with open(f"{src}/a.bin", "wb") as f:
+        f.write(b"old")
+    store = fresh("store")
+    manifest = spark.createDataFrame([(f"file://{src}/a.bin", "bronze/a.bin")], "url string, object_name string")
+    land(spark, manifest, store, fail_fast=True).collect()
+    with open(f"{src}/a.bin", "wb") as f:
+        f.write(b"newer")
+    assert land(spark, manifest, store, fail_fast=True).first()["bytes"] == 5
+    assert open(f"{store}/bronze/a.bin", "rb").read() == b"newer"
+    assert sorted(os.listdir(f"{store}/bronze")) == ["a.bin"]
