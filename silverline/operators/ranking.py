@@ -17,6 +17,10 @@ def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank: str =
 
 
 def preview_per_group(df: DataFrame, by: str, n: int) -> DataFrame:
-    """Up to ``n`` rows of each group of ``by`` in one pass (a sub-multiset of each group's rows)."""
-    others = [F.col(c) for c in df.columns if c != by]
-    return top_n(df, [by], others, n, rank="__preview_rank").drop("__preview_rank")
+    """Up to ``n`` rows of each group of ``by`` in one pass (a sub-multiset of each group's rows).
+
+    Rows are picked by a 64-bit hash of the whole row, a single cheap sort key that makes the choice
+    repeatable without sorting long text columns.
+    """
+    others = [c for c in df.columns if c != by]
+    return top_n(df, [by], [F.xxhash64(*others)], n, rank="__preview_rank").drop("__preview_rank")
