@@ -178,6 +178,16 @@ def counts_weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def counts_mode_direction_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per travel mode and direction of silver: readings, total count, sites and days counted."""
+    return silver_rows(spark, tables_dir).groupBy("mode", "direction").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("count").cast("bigint").alias("total_count"),
+        F.countDistinct("site_id").alias("sites"),
+        F.countDistinct("date").alias("days"),
+    )
+
+
 def counts_site_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper-median positive count per site."""
     raw = raw_counts(spark, tables_dir)
@@ -315,7 +325,8 @@ def counts_raw_to_bronze_from(spark: SparkSession, raw_prefix: str) -> DataFrame
     """Land the raw files under ``raw_prefix`` into a new bronze dataset and read it back."""
     bronze_dir = new_work_dir(spark, "counts-bronze")
     land_raw_to_bronze(spark, raw_prefix, bronze_dir)
-    return read_bronze(spark, bronze_dir).select(*COUNT_COLUMNS, *[c for c in read_bronze(spark, bronze_dir).columns if c not in COUNT_COLUMNS])
+    bronze = read_bronze(spark, bronze_dir)
+    return bronze.select(*COUNT_COLUMNS, *[c for c in bronze.columns if c not in COUNT_COLUMNS])
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -378,6 +389,12 @@ SELECT day_of_week, hour, count(*) AS readings, CAST(sum(count) AS BIGINT) AS to
 FROM silver WHERE day_of_week IS NOT NULL AND hour IS NOT NULL GROUP BY day_of_week, hour
 """
 
+COUNTS_MODE_DIRECTION_TOTALS_SQL = SILVER_ROWS_SQL + """
+SELECT mode, direction, count(*) AS readings, CAST(sum(count) AS BIGINT) AS total_count,
+       count(DISTINCT site_id) AS sites, count(DISTINCT date) AS days
+FROM silver GROUP BY mode, direction
+"""
+
 COUNTS_SITE_MEDIAN_SQL = """
 SELECT site_id, count(*) AS readings,
        CAST(list_sort(list(count))[count(*) // 2 + 1] AS INTEGER) AS median_count

@@ -363,6 +363,26 @@ def trip_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trip_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment type: trips, exact cent sums of fares and tips, and tips as a share of fares.
+
+    Cents are summed as decimals, so the sums do not depend on the order of addition; refunds take part.
+    """
+    df = trips(spark, tables_dir)
+
+    def cents(c: str) -> Column:
+        return F.sum(F.col(c).try_cast("decimal(36,2)")).cast("decimal(38,2)")
+
+    return (
+        df.groupBy("payment_type")
+        .agg(F.count(F.lit(1)).alias("trips"), cents("fare_amount").alias("fare_sum"), cents("tip_amount").alias("tip_sum"))
+        .withColumn(
+            "tip_share",
+            F.when(F.col("fare_sum") != 0, (F.col("tip_sum") / F.col("fare_sum")).cast("double")),
+        )
+    )
+
+
 def trip_zone_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per pickup zone and the zone's share of all trips.
 
@@ -536,6 +556,15 @@ SELECT taxi_type, y AS year, m AS month, count(*) AS trips,
 FROM p GROUP BY taxi_type, y, m
 """
 
+TRIP_PAYMENT_SUMMARY_SQL = """
+SELECT payment_type, count(*) AS trips,
+       CAST(sum(CAST(fare_amount AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS fare_sum,
+       CAST(sum(CAST(tip_amount AS DECIMAL(36,2))) AS DECIMAL(38,2)) AS tip_sum,
+       CASE WHEN sum(CAST(fare_amount AS DECIMAL(36,2))) <> 0
+            THEN CAST(sum(CAST(tip_amount AS DECIMAL(36,2))) AS DOUBLE) / CAST(sum(CAST(fare_amount AS DECIMAL(36,2))) AS DOUBLE) END AS tip_share
+FROM trip_records GROUP BY payment_type
+"""
+
 TRIP_ZONE_PICKUP_COUNTS_SQL = """
 SELECT PULocationID, count(*) AS trips, count(*) / (SELECT count(*) FROM trip_records) AS share
 FROM trip_records GROUP BY PULocationID

@@ -8,6 +8,7 @@ CASES = [
     ("counts_site_daily_totals", counts.COUNTS_SITE_DAILY_TOTALS_SQL),
     ("counts_weekday_hour_profile", counts.COUNTS_WEEKDAY_HOUR_PROFILE_SQL),
     ("counts_site_median", counts.COUNTS_SITE_MEDIAN_SQL),
+    ("counts_mode_direction_totals", counts.COUNTS_MODE_DIRECTION_TOTALS_SQL),
     ("counts_top_sites_per_quarter", counts.COUNTS_TOP_SITES_PER_QUARTER_SQL),
     ("counts_rain_dry_hour_weekday", counts.COUNTS_RAIN_DRY_HOUR_WEEKDAY_SQL),
     ("counts_quality_report", counts.COUNTS_QUALITY_REPORT_SQL),

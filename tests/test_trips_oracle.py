@@ -15,6 +15,7 @@ CASES = [
     ("trip_duration_median_by_zone", trips.TRIP_DURATION_MEDIAN_BY_ZONE_SQL),
     ("trip_top_zones_per_day", trips.TRIP_TOP_ZONES_PER_DAY_SQL),
     ("trip_zone_pair_median_duration", trips.TRIP_ZONE_PAIR_MEDIAN_DURATION_SQL),
+    ("trip_payment_summary", trips.TRIP_PAYMENT_SUMMARY_SQL),
     ("trip_fare_median_by_vendor", trips.TRIP_FARE_MEDIAN_BY_VENDOR_SQL),
     ("trip_text_rejects", trips.TRIP_TEXT_REJECTS_SQL),
     ("trip_silver_backfill", trips.TRIP_SILVER_BACKFILL_SQL),
