@@ -35,14 +35,17 @@ def staff_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_salary_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of salaries per department name as written (case and trailing spaces make different groups)."""
     return staff(spark, tables_dir).groupBy("department").agg(F.sum("salary").alias("sum_salary"))
 
 
 def staff_min_salary_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest salary per department name as written."""
     return staff(spark, tables_dir).groupBy("department").agg(F.min("salary").alias("min_salary"))
 
 
 def staff_distinct_name_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (name, age) pairs among employees."""
     return staff(spark, tables_dir).select("name", "age").distinct()
 
 
@@ -52,10 +55,12 @@ def staff_one_row_per_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staff_name_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee names under the column name ``first_name``."""
     return staff(spark, tables_dir).select(F.col("name").alias("first_name"))
 
 
 def staff_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of employee rows."""
     return staff(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 

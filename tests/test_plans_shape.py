@@ -35,3 +35,8 @@ def test_column_pruning_on_trip_reports(spark, small_dir):
 def test_top_n_inserts_partial_group_limit(spark, small_dir):
     p = plan(staff.staff_top_earners_per_department(spark, small_dir))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_hot_key_counts_combine_before_the_shuffle(spark, small_dir):
+    p = plan(trips.trip_zone_pickup_counts(spark, small_dir))
+    assert p.index("partial_count") > p.index("Exchange hashpartitioning(PULocationID")
