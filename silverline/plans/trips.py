@@ -108,14 +108,20 @@ def period_month(name: Column | str = "source_file") -> Column:
     return F.when(name.rlike(PERIOD_PATTERN), F.regexp_extract(name, PERIOD_PATTERN, 3).cast("int"))
 
 
+def _period_first_day(name: Column | str) -> Column:
+    # a month outside 1-12 in a file name gives NULL instead of failing the run
+    month = period_month(name)
+    return F.when(month.between(1, 12), F.make_date(period_year(name), month, F.lit(1)))
+
+
 def period_start(name: Column | str = "source_file") -> Column:
-    """First instant of the file's month (no zone)."""
-    return F.make_date(period_year(name), period_month(name), F.lit(1)).cast("timestamp_ntz")
+    """First instant of the file's month (no zone); NULL when the name holds no valid month."""
+    return _period_first_day(name).cast("timestamp_ntz")
 
 
 def next_period_start(name: Column | str = "source_file") -> Column:
     """First instant of the month after the file's month."""
-    return F.add_months(F.make_date(period_year(name), period_month(name), F.lit(1)), 1).cast("timestamp_ntz")
+    return F.add_months(_period_first_day(name), 1).cast("timestamp_ntz")
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:

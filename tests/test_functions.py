@@ -140,3 +140,15 @@ def test_positive_filter_is_idempotent(spark):
     once = df.where(positive(df, "p"))
     twice = once.where(positive(once, "p"))
     assert sorted(r[0] for r in once.collect()) == sorted(r[0] for r in twice.collect()) == [1.0, 3.5]
+
+
+def test_period_bounds_from_file_names(spark):
+    from silverline.plans.trips import next_period_start, period_start, period_type
+
+    df = spark.createDataFrame(
+        [("yellow_tripdata_2021-12.parquet",), ("green_tripdata_2020-13.parquet",), ("notes.txt",)], "source_file string"
+    )
+    got = [tuple(r) for r in df.select(period_type(), period_start(), next_period_start()).collect()]
+    assert got[0] == ("yellow", dt.datetime(2021, 12, 1), dt.datetime(2022, 1, 1))
+    assert got[1] == ("green", None, None)
+    assert got[2] == (None, None, None)
