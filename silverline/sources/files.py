@@ -8,7 +8,6 @@ scan per distinct header, then unions the scans by column name.
 from __future__ import annotations
 
 import gzip
-import io
 from collections.abc import Iterator
 
 import pandas as pd

@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from silverline.functions.dates import clock_hour, day_first_date, file_quarter_label, quarter_label
 from silverline.functions.numeric import positive
