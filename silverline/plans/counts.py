@@ -24,7 +24,6 @@ from silverline.plans.tables import (
     COUNT_COLUMNS,
     SILVER_COLUMNS,
     SILVER_PARTITIONS,
-    SILVER_SCHEMA,
     table,
 )
 from silverline.sinks.files import append_parquet, write_partitioned
@@ -37,8 +36,12 @@ from silverline.workspace import new_work_dir
 
 
 def to_bronze(raw: DataFrame, date_column: str = "date") -> DataFrame:
-    """Raw rows with ``date_column`` parsed as ``dd/MM/yyyy`` (NULL when it is not a real day); nothing dropped."""
-    return raw.withColumn(date_column, day_first_date(date_column))
+    """Raw rows with the date column parsed as ``dd/MM/yyyy`` (NULL when it is not a real day); nothing dropped.
+
+    The date column is found without regard to case (``Date`` in raw files) and keeps its name.
+    """
+    actual = next((c for c in raw.columns if c.lower() == date_column.lower()), date_column)
+    return raw.withColumn(actual, day_first_date(F.col(f"`{actual}`")))
 
 
 def to_silver(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def land_raw_to_bronze(spark: SparkSession, raw_prefix: str, bronze_dir: str, da
     """
     raw = read_csv_by_header(spark, raw_prefix, types={"count": "int"})
     bronze = to_bronze(raw, date_column)
-    append_parquet(bronze.sortWithinPartitions("source_file", F.col(date_column).asc_nulls_first()), bronze_dir)
+    actual = next((c for c in bronze.columns if c.lower() == date_column.lower()), date_column)
+    append_parquet(bronze.sortWithinPartitions("source_file", F.col(f"`{actual}`").asc_nulls_first()), bronze_dir)
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -99,9 +103,35 @@ def refine_bronze_to_silver(bronze: DataFrame, lookup: DataFrame, silver_dir: st
     write_partitioned(to_silver(bronze, lookup), silver_dir, SILVER_PARTITIONS, mode=mode)
 
 
+def refresh_cycle_counts(
+    spark: SparkSession, raw_prefix: str, lookup: DataFrame, bronze_dir: str, silver_dir: str
+) -> DataFrame:
+    """The whole cycle-count flow: land raw files into bronze, refine bronze into silver, return silver.
+
+    Bronze is read back from storage before refining, so each zone is a durable table and a failed silver
+    step can be rerun from bronze alone.  Both zones are appended to.
+    """
+    land_raw_to_bronze(spark, raw_prefix, bronze_dir)
+    refine_bronze_to_silver(read_bronze(spark, bronze_dir), lookup, silver_dir)
+    return read_silver(spark, silver_dir)
+
+
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """Silver read back with ``year_date, month, date`` recovered from the partition folders."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir).select(*SILVER_COLUMNS)
+    """Silver read back with ``year_date, month, date`` recovered from the partition folders.
+
+    Columns are those the silver files hold, in silver order; the partition columns are typed as silver
+    writes them (undated rows come back with all three NULL).
+    """
+    df = spark.read.parquet(silver_dir)
+    df = df.withColumns(
+        {
+            "year_date": F.col("year_date").cast("int"),
+            "month": F.col("month").cast("int"),
+            "date": F.col("date").cast("date"),
+        }
+    )
+    order = [c for c in SILVER_COLUMNS if c in df.columns]
+    return df.select(*order, *[c for c in df.columns if c not in order])
 
 
 def write_silver_from_tables(spark: SparkSession, tables_dir: str) -> str:

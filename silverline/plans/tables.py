@@ -3,13 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,18 +20,6 @@ SILVER_ADDED = ["hour", "day_of_week", "month", "year_date", "weather_category",
 SILVER_COLUMNS = COUNT_COLUMNS + SILVER_ADDED
 SILVER_PARTITIONS = ["year_date", "month", "date"]
 
-SILVER_SCHEMA = StructType(
-    [StructField(c, DateType() if c == "date" else IntegerType() if c == "count" else StringType()) for c in COUNT_COLUMNS]
-    + [
-        StructField("hour", IntegerType()),
-        StructField("day_of_week", IntegerType()),
-        StructField("month", IntegerType()),
-        StructField("year_date", IntegerType()),
-        StructField("weather_category", StringType()),
-        StructField("weather_count_char", IntegerType()),
-    ]
-)
-
 # Taxi trip columns, in file order (without the source file).
 TRIP_COLUMNS = [
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",

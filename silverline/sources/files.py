@@ -109,7 +109,8 @@ def read_csv_by_header(
     Columns are text unless ``infer`` is set (types inferred per header group) or ``types`` casts them by name.
     A quoted empty field (``""``) is the empty text and an unquoted empty field is NULL.  ``multi_line`` allows
     line breaks inside quoted fields, at the price of reading each file in one task.
-    ``file_column`` receives each row's file name, exactly as stored.  Files with only a header add no rows;
+    ``types`` names columns without regard to case (``count`` also types ``Count``).  ``file_column`` receives
+    each row's file name, exactly as stored.  Files with only a header add no rows;
     columns missing from some files are NULL there.
     """
     headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -156,8 +157,8 @@ def read_csv_by_header(
     if file_column:
         out = out.select(file_column, *[c for c in out.columns if c != file_column])
     for name, dtype in (types or {}).items():
-        if name in out.columns:
-            out = out.withColumn(name, F.col(name).try_cast(dtype))
+        for actual in [c for c in out.columns if c.lower() == name.lower()]:
+            out = out.withColumn(actual, F.col(f"`{actual}`").try_cast(dtype))
     return out
 
 

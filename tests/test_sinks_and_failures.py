@@ -163,3 +163,24 @@ def test_fail_fast_rerun_replaces_objects(spark):
     assert land(spark, manifest, store, fail_fast=True).first()["bytes"] == 5
     assert open(f"{store}/bronze/a.bin", "rb").read() == b"newer"
     assert sorted(os.listdir(f"{store}/bronze")) == ["a.bin"]
+
+
+def test_cycle_count_flow_from_raw_files(spark):
+    from silverline.plans.counts import refresh_cycle_counts
+
+    raw = fresh("raw")
+    os.makedirs(f"{raw}/2014")
+    # made-up count rows; the second file lists its columns in another order
+    with open(f"{raw}/2014/2014%20Q1%20(Jan-Mar)-Hill.csv", "w") as f:
+        f.write("Date,Time,Weather,Site ID,Count\n05/01/2014,06:15:00,Dry,A,3\n31/02/2014,0600 - 0615,Wet/dry,A,5\n")
+    with open(f"{raw}/2014/2014%20Q1%20(Jan-Mar)-River.csv", "w") as f:
+        f.write("Count,Site ID,Weather,Time,Date\n0,B,Wet,08:00:00,05/01/2014\n4,B,dry,07:00:00,05/01/2014\n")
+    lookup = spark.createDataFrame(
+        [(1, "Dry", "Dry"), (2, "Wet", "Wet/dry"), (3, "Damp", "Wet/dry")], "listed_at int, category string, label string"
+    )
+    silver = refresh_cycle_counts(spark, raw, lookup, fresh("bronze") + "/b", fresh("silver") + "/s")
+    got = sorted(
+        (r["site_id"], r["count"], r["hour"], r["day_of_week"], r["weather_category"], r["weather_count_char"])
+        for r in silver.collect()
+    )
+    assert got == [("A", 3, 6, 1, "Dry", 3), ("A", 5, None, None, "Damp", 7), ("B", 4, 7, 1, "Other", 3)]
