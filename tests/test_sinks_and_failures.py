@@ -184,3 +184,21 @@ def test_cycle_count_flow_from_raw_files(spark):
         for r in silver.collect()
     )
     assert got == [("A", 3, 6, 1, "Dry", 3), ("A", 5, None, None, "Damp", 7), ("B", 4, 7, 1, "Other", 3)]
+
+
+def test_csv_by_header_reads_gzip_files(spark):
+    import gzip
+
+    root = fresh("gz")
+    with open(f"{root}/yellow_tripdata_2021-01.csv.gz", "wb") as f:
+        f.write(gzip.compress(b"VendorID,passenger_count\n1,2\n2,NA\n"))
+    with open(f"{root}/green_tripdata_2021-01.csv.gz", "wb") as f:
+        f.write(gzip.compress(b"passenger_count,VendorID\n3,1.0\n"))
+    got = sorted(
+        (r["source_file"], r["VendorID"], r["passenger_count"]) for r in read_csv_by_header(spark, root).collect()
+    )
+    assert got == [
+        ("green_tripdata_2021-01.csv.gz", "1.0", "3"),
+        ("yellow_tripdata_2021-01.csv.gz", "1", "2"),
+        ("yellow_tripdata_2021-01.csv.gz", "2", "NA"),
+    ]
