@@ -151,3 +151,18 @@ def test_period_bounds_from_file_names(spark):
     assert got[0] == ("yellow", dt.datetime(2021, 12, 1), dt.datetime(2022, 1, 1))
     assert got[1] == ("green", None, None)
     assert got[2] == (None, None, None)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 35), st.integers(0, 14), st.integers(1, 2999)), min_size=1, max_size=60))
+def test_day_first_date_matches_the_calendar(spark, parts):
+    texts = [f"{d:02d}/{m:02d}/{y:04d}" for d, m, y in parts]
+
+    def expected(d, m, y):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").select(day_first_date("d")).collect()]
+    assert got == [expected(d, m, y) for d, m, y in parts]
