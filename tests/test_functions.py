@@ -166,3 +166,24 @@ def test_day_first_date_matches_the_calendar(spark, parts):
 
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").select(day_first_date("d")).collect()]
     assert got == [expected(d, m, y) for d, m, y in parts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 30), st.integers(0, 70), st.one_of(st.none(), st.integers(0, 70)), st.booleans()),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_clock_hour_matches_a_plain_rule(spark, parts):
+    texts = [
+        (f"{h}" if short else f"{h:02d}") + f":{m:02d}" + ("" if s is None else f":{s:02d}") for h, m, s, short in parts
+    ]
+
+    def expected(h, m, s, short):
+        ok = h <= 23 and m <= 59 and (s is None or s <= 59) and (short or h >= 0)
+        return h if ok else None
+
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(clock_hour("t")).collect()]
+    assert got == [expected(*p) for p in parts]
