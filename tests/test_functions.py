@@ -187,3 +187,24 @@ def test_clock_hour_matches_a_plain_rule(spark, parts):
 
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(clock_hour("t")).collect()]
     assert got == [expected(*p) for p in parts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.+- aNA", max_size=6), min_size=1, max_size=60))
+def test_whole_number_text_rule(spark, texts):
+    import re
+
+    def expected(t):
+        t = t.strip(" ")
+        if t in ("", "NA"):
+            return ("missing", None)
+        if re.fullmatch(r"[+-]?\d+(\.0+)?", t):
+            v = int(t.split(".")[0])
+            if -(2**63) <= v < 2**63:
+                return ("ok", v)
+        return ("fails", None)
+
+    typed = type_text_columns(spark.createDataFrame([(t,) for t in texts], "a string"), {"a": "bigint"})
+    got = [("missing", None) if r["failed_column"] is None and r["__typed_a"] is None else
+           ("ok", r["__typed_a"]) if r["failed_column"] is None else ("fails", None) for r in typed.collect()]
+    assert got == [expected(t) for t in texts]
