@@ -40,3 +40,10 @@ def test_top_n_inserts_partial_group_limit(spark, small_dir):
 def test_hot_key_counts_combine_before_the_shuffle(spark, small_dir):
     p = plan(trips.trip_zone_pickup_counts(spark, small_dir))
     assert p.index("partial_count") > p.index("Exchange hashpartitioning(PULocationID")
+
+
+def test_positive_count_filter_reaches_the_scan(spark, small_dir):
+    p = plan(counts.silver_rows(spark, small_dir))
+    assert "GreaterThan(count,0)" in p
+    t = plan(trips.keep_positive_passengers(trips.trips(spark, small_dir)))
+    assert "GreaterThan(passenger_count,0.0)" in t
