@@ -28,7 +28,7 @@ from silverline.plans.tables import table
 
 RETAINED = 24  # sketch size
 _MISS = 1e-9  # accepted chance that a sketch hides a pair at the threshold
-_ORDER_BITS = 20  # shingle frequencies are counted in 2**20 cells; they only set an order, so sharing a cell is harmless
+_ORDER_BITS = 18  # shingle frequencies are counted in 2**18 cells; they only set an order, so sharing a cell is harmless
 
 
 def _sure_overlap(percent: int, k: int = RETAINED) -> int:
@@ -193,7 +193,7 @@ def _across(listed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int)
     open_sets = saved(
         sets.join(named.join(split, "value", "left_semi").select("rep", "component").distinct(), "rep"), "open-sets")
     cells = (open_sets.select(F.explode("shingles").alias("value"))
-             .groupBy(F.col("value").bitwiseAND((1 << _ORDER_BITS) - 1).cast("int").alias("cell")).count().toPandas())
+             .groupBy(F.col("value").bitwiseAND((1 << _ORDER_BITS) - 1).cast("int").alias("cell")).count().toArrow())
     order = np.zeros(1 << _ORDER_BITS, np.int64)
     order[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     keys = saved(open_sets.mapInArrow(_rarest(order, percent), "value long, rep long, component long, n long, left long"),
