@@ -113,7 +113,9 @@ def _maybe_alike(a: Column, b: Column, percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    """The pairs ``a, b`` whose full shingle sets are similar enough. Only the sets that occur in a pair are moved."""
+    pairs = saved(pairs, "candidate-pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "rep", "left_semi")
     left = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -164,8 +166,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     crowded = hubs.select("value")
     wanted = listed.join(crowded, "value", "left_semi").select(F.col("rep").alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(width), "rep long, shingles array<long>")
-                 .dropDuplicates(["rep"]), "shingle-sets")
+    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                 .mapInArrow(_full_sets(width), "rep long, shingles array<long>"), "shingle-sets")
     links = saved(_confirmed(stars, sets, percent), "star-links")
     groups = saved(connected_components(links), "star-components")
 
