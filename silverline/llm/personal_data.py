@@ -163,8 +163,8 @@ def redacted(text: Column) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every text of ``documents``: counts per kind, the spans, and a digest of the four base kinds."""
     kinds = [kind for kind, *_ in BASE]
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return scan(table(spark, tables_dir, "documents")).select(
-        "doc_id", *counts,
+        "doc_id", *map(count, kinds),
         F.sha2(_listed(F.filter("found", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"))

@@ -76,7 +76,9 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     status = F.when(F.col("level").isNull(), "circular").when(F.size("problems") > 0, "invalid") \
         .when(F.col("content").isNull(), "unanswered").otherwise("ok")
     # A parsed object is stored with its keys in order, at every depth.
-    arguments = F.coalesce(F.to_json(parsed), F.to_json(F.struct("arguments")).substr(F.lit(14), F.length(F.to_json(F.struct("arguments"))) - 14))
+    quoted = F.to_json(F.struct("arguments"))
+    arguments = F.when(F.col("arguments").isNull(), "null").when(parsed.isNull(), F.substr(quoted, F.lit(14), F.length(quoted) - 14)) \
+        .otherwise(F.to_json(parsed))
     rest = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result")))
     return linked.select("conv_id", "level", "turn", "call_id", status.alias("status"), "problems",
-                         F.concat(F.lit('{"arguments":'), F.coalesce(arguments, F.lit("null")), F.lit(","), F.substr(rest, F.lit(2))).alias("json"))
+                         F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(rest, F.lit(2))).alias("json"))
