@@ -27,7 +27,7 @@ from silverline.plans.tables import (
     table,
 )
 from silverline.sinks.files import append_parquet, write_partitioned
-from silverline.sources.files import read_csv_by_header
+from silverline.sources.files import malformed_csv_records, read_csv_by_header
 from silverline.workspace import new_work_dir
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -80,14 +80,21 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------------------
 
 
-def land_raw_to_bronze(spark: SparkSession, raw_prefix: str, bronze_dir: str, date_column: str = "date") -> None:
+def land_raw_to_bronze(
+    spark: SparkSession, raw_prefix: str, bronze_dir: str, date_column: str = "date", quarantine_dir: str | None = None
+) -> None:
     """Read every CSV file under ``raw_prefix`` by its own header and append it to bronze in one write.
 
     Each row keeps its file name in ``source_file``; ``count`` is read as an integer.  Rows of a file are
     ordered by date (NULLs first) within each output task, which clusters the Parquet row groups without a
     global sort.
+
+    Records whose number of fields isn't their header's go to ``quarantine_dir`` as ``source_file, field_count,
+    fields``; without that folder they stop the job before anything is lost.
     """
-    raw = read_csv_by_header(spark, raw_prefix, types={"count": "int"})
+    if quarantine_dir:
+        append_parquet(malformed_csv_records(spark, raw_prefix), quarantine_dir)
+    raw = read_csv_by_header(spark, raw_prefix, types={"count": "int"}, skip_malformed=bool(quarantine_dir))
     bronze = to_bronze(raw, date_column)
     actual = next((c for c in bronze.columns if c.lower() == date_column.lower()), date_column)
     append_parquet(bronze.sortWithinPartitions("source_file", F.col(f"`{actual}`").asc_nulls_first()), bronze_dir)

@@ -1,13 +1,14 @@
 """File scans: CSV bound by each file's own header, Parquet datasets, and single objects by key.
 
-A single multi-file CSV scan binds columns by position, so files whose headers differ would silently swap
-values.  :func:`read_csv_by_header` lists the files, reads each file's header on the executors, and runs one
-scan per distinct header, then unions the scans by column name.
+A multi-file CSV scan binds columns by position, so files whose headers differ would silently swap values.
+:func:`read_csv_by_header` reads each file's header on the executors, scans all files once by position, and picks
+each value by its own file's header.
 """
 
 from __future__ import annotations
 
 import gzip
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,11 +40,11 @@ def decoded_file_name(uri_name: Column) -> Column:
 
 
 def list_files(spark: SparkSession, prefix: str, glob: str | None = None) -> DataFrame:
-    """``(path, length)`` of every file under ``prefix``, nested folders included, without reading contents."""
+    """``(path, uri, length)`` of every file under ``prefix``, nested folders included, without reading contents."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(prefix).select("path", "length")
+    return reader.load(prefix).select("path", F.col("_metadata.file_path").alias("uri"), "length")
 
 
 def filesystem_for(path: str):
@@ -61,30 +62,30 @@ def filesystem_for(path: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def _first_line(path: str, limit: int = 1 << 20) -> str | None:
+def _first_line(path: str) -> str | None:
     """The first line of a (possibly gzip-compressed) text file, read in chunks without loading the file."""
     filesystem, inner = filesystem_for(path)
     with filesystem.open_input_stream(inner, compression=None) as raw:
         stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-        buf = b""
-        while b"\n" not in buf and len(buf) < limit:
-            chunk = stream.read(65536)
-            if not chunk:
+        chunks = []
+        while chunk := stream.read(65536):
+            chunks.append(chunk)
+            if b"\n" in chunk:
                 break
-            buf += chunk
-    if not buf:
+    if not chunks:
         return None
-    return buf.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
+    return b"".join(chunks).split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield pd.DataFrame({"path": pdf["path"], "header": [_first_line(p) for p in pdf["path"]]})
+        yield pd.DataFrame({"uri": pdf["uri"], "header": [_first_line(p) for p in pdf["path"]]})
 
 
 def file_headers(spark: SparkSession, prefix: str, glob: str | None = None) -> DataFrame:
-    """``(path, header)`` for each file under ``prefix``; the first line is read on the executors."""
-    return list_files(spark, prefix, glob).mapInPandas(_headers, "path string, header string")
+    """``(uri, header)`` for each file under ``prefix``; the first line is read on the executors."""
+    files = list_files(spark, prefix, glob)
+    return files.mapInPandas(_headers, "uri string, header string")
 
 
 def _split_header(header: str, sep: str) -> list[str]:
@@ -93,6 +94,79 @@ def _split_header(header: str, sep: str) -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 
 
+_RECORD = "_record"
+
+
+def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
+    """Every record under ``prefix`` with its file's column names, in one scan whatever the number of layouts.
+
+    Returns ``uri, names, fields, field_count, record`` and all column names in order of appearance.  Only the distinct
+    header lines come to the driver.
+    """
+    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
+    if not layouts:
+        raise FileNotFoundError(f"no files under {prefix}")
+    split = {h: _split_header(h, sep) for h in layouts}
+    # One field more than the widest header, so that the parser hands over each record's own text.
+    places = [f"_{i}" for i in range(max(map(len, split.values())) + 1)]
+    reader = (
+        spark.read.schema(StructType([StructField(c, StringType()) for c in [*places, _RECORD]]))
+        .option("sep", sep).option("escape", '"').option("emptyValue", EMPTY_TEXT_MARK).option("multiLine", str(multi_line).lower())
+        .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", "false").option("recursiveFileLookup", "true")
+    )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    rows = reader.csv(prefix).select(F.col("_metadata.file_path").alias("uri"), F.array(*places).alias("fields"), _RECORD)
+    if len(layouts) == 1:
+        rows = rows.withColumn("header", F.lit(layouts[0]))
+    else:
+        rows = rows.join(headers, "uri")
+    record = F.regexp_replace(_RECORD, "^\ufeff|[\r\n]+$", "")
+    bare = F.regexp_replace(record, '"(?:[^"]|"")*+"', "")
+    count = F.coalesce(F.char_length(bare) - F.char_length(F.replace(bare, F.lit(sep), F.lit(""))) + 1, F.lit(len(places)))
+    names = F.create_map(*(x for h in layouts for x in (F.lit(h), F.array(*map(F.lit, split[h])))))[F.col("header")]
+    rows = rows.select("uri", names.alias("names"), "fields", count.alias("field_count"), record.alias("record"), "header")
+    every = list(dict.fromkeys(c for h in layouts for c in split[h]))
+    return rows.where(F.col("record").isNull() | (F.col("record") != F.col("header"))).drop("header"), every
+
+
+def _file_of(uri: Column) -> Column:
+    return decoded_file_name(F.substring_index(uri, "/", -1))
+
+
+def malformed_csv_records(
+    spark: SparkSession, prefix: str, sep: str = ",", glob: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """The records whose number of fields isn't their file header's: ``source_file, field_count, fields``.
+
+    ``fields`` holds the texts without outer quotes; a missing field and an empty one are both the empty text.
+    """
+    rows, _ = _csv_records(spark, prefix, sep, glob, multi_line)
+    mark = re.escape(sep)
+    parts = F.regexp_extract_all("record", F.lit(f'(?:^|{mark})("(?:[^"]|"")*+"|[^{mark}]*+)'), F.lit(1))
+    plain = F.transform(parts, lambda t: F.when(t.startswith('"'), F.replace(F.substr(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))).otherwise(t))
+    # The parser keeps no text of a record that fills its columns exactly; there the columns hold every field.
+    filled = F.transform("fields", lambda t: F.when(t.isNull() | (t == EMPTY_TEXT_MARK), "").otherwise(t))
+    return rows.where(F.col("field_count") != F.size("names")).select(
+        _file_of(F.col("uri")).alias("source_file"), F.col("field_count").cast("int"), F.coalesce(plain, filled).alias("fields"))
+
+
+def narrowest_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """For each text column the narrowest type that all its present values take, found in one aggregation."""
+    options = ["int", "bigint", "double", "boolean", "date", "timestamp_ntz"]
+    value = lambda c: F.when(F.trim(F.col(f"`{c}`")) != "", F.col(f"`{c}`"))
+    # Text that a cast would take but that isn't written as a number, such as "1d", stays text.
+    numeric = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^(NaN|-?Infinity)$"
+    day = r"^\d{4}-\d{2}-\d{2}"
+    shape = {"int": numeric, "bigint": numeric, "double": numeric, "boolean": "(?i)^(true|false)$", "date": day + "$", "timestamp_ntz": day + "[ T]"}
+    fits = lambda c, t: F.every(value(c).rlike(shape[t]) & value(c).try_cast(t).isNotNull() & (
+        ~value(c).contains(".") if t in ("int", "bigint") else F.lit(True)))
+    found = df.agg(*(F.coalesce(F.array_min(F.filter(F.array(*(F.when(fits(c, t), i) for i, t in enumerate(options))), lambda i: i.isNotNull())),
+                                F.lit(len(options))) for c in columns)).first()
+    return {c: [*options, "string"][i] for c, i in zip(columns, found)}
+
+
 def read_csv_by_header(
     spark: SparkSession,
     prefix: str,
@@ -101,76 +175,37 @@ def read_csv_by_header(
     sep: str = ",",
     file_column: str | None = "source_file",
     glob: str | None = None,
-    options: dict[str, str] | None = None,
     multi_line: bool = False,
+    skip_malformed: bool = False,
 ) -> DataFrame:
-    """Read every CSV file under ``prefix`` with its own header and union the files by column name.
+    """Read every CSV file under ``prefix``, values bound to columns by each file's own header.
 
-    Columns are text unless ``infer`` is set (types inferred per header group) or ``types`` casts them by name.
-    A quoted empty field (``""``) is the empty text and an unquoted empty field is NULL.  ``multi_line`` allows
-    line breaks inside quoted fields, at the price of reading each file in one task.
+    Columns are text unless ``infer`` is set (one type per column that fits all files) or ``types`` casts them by name.
+    Quotes inside quoted text are doubled.  A quoted empty field (``""``) is the empty text and an unquoted empty field
+    is NULL.  ``multi_line`` allows line breaks inside quoted fields, at the price of reading each file in one task.
     ``types`` names columns without regard to case (``count`` also types ``Count``).  ``file_column`` receives
-    each row's file name, exactly as stored.  Files with only a header add no rows;
-    columns missing from some files are NULL there.
+    each row's file name, exactly as stored.  Files with only a header add no rows, nor does a record that repeats the
+    header; columns missing from some files are NULL there.
+
+    A record whose number of fields isn't its header's stops the read, naming the file, unless ``skip_malformed`` leaves
+    such records to :func:`malformed_csv_records`.
     """
-    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        distinct = [r["header"] for r in headers.select("header").distinct().collect()]
-        if len(distinct) == 1:
-            # one layout: scan the prefix itself, with no list of files passing through the driver
-            groups = [{"header": distinct[0], "paths": None}]
-        else:
-            groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    finally:
-        headers.unpersist()
-    frames = []
-    for g in groups:
-        names = _split_header(g["header"], sep)
-        reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", str(multi_line).lower())
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        if infer:
-            reader = reader.option("inferSchema", "true")
-        else:
-            reader = (
-                reader.schema(StructType([StructField(n, StringType()) for n in names]))
-                .option("enforceSchema", "false")
-                .option("emptyValue", EMPTY_TEXT_MARK)
-            )
-        if g["paths"] is None:
-            reader = reader.option("recursiveFileLookup", "true")
-            if glob:
-                reader = reader.option("pathGlobFilter", glob)
-            df = reader.csv(prefix)
-        else:
-            df = reader.csv([escape_glob(p) for p in sorted(g["paths"])])
-        if not infer:
-            df = keep_empty_text(df, names)
-        if file_column:
-            df = df.withColumn(file_column, decoded_file_name(F.col("_metadata.file_name")))
-        frames.append(df)
-    if not frames:
-        raise FileNotFoundError(f"no files under {prefix}")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    if file_column:
-        out = out.select(file_column, *[c for c in out.columns if c != file_column])
+    rows, names = _csv_records(spark, prefix, sep, glob, multi_line)
+    fits = F.col("field_count") == F.size("names")
+    if not skip_malformed:
+        fits = F.when(fits, True).otherwise(F.raise_error(F.format_string(
+            "%s: a record has %d fields, its header %d: %s", "uri", "field_count", F.size("names"), "record")))
+    value = lambda c: F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)
+    out = keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
+    if infer:
+        out = out.select("uri", *(F.col(f"`{c}`").try_cast(t).alias(c) for c, t in narrowest_types(out, names).items()))
+    out = out.withColumn(file_column, _file_of(F.col("uri"))).select(file_column, *names) if file_column else out.drop("uri")
     for name, dtype in (types or {}).items():
-        for actual in [c for c in out.columns if c.lower() == name.lower()]:
+        for actual in [c for c in names if c.lower() == name.lower()]:
             out = out.withColumn(actual, F.col(f"`{actual}`").try_cast(dtype))
     return out
 
 
-def read_parquet_with_file(spark: SparkSession, path: str, file_column: str = "source_file", schema=None) -> DataFrame:
-    """Parquet files under ``path`` with each row's file name recovered into ``file_column``."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    return df.withColumn(file_column, decoded_file_name(F.col("_metadata.file_name")))
-
-
 def read_object(spark: SparkSession, bucket: str, key: str, csv_options: dict[str, str] | None = None) -> DataFrame:
     """Load one stored object ``bucket/key``, reading CSV or Parquet according to the key's extension."""
     uri = f"{bucket.rstrip('/')}/{key.lstrip('/')}"
@@ -178,7 +213,7 @@ def read_object(spark: SparkSession, bucket: str, key: str, csv_options: dict[st
     if lowered.endswith(".parquet"):
         return spark.read.parquet(escape_glob(uri))
     if lowered.endswith(".csv") or lowered.endswith(".csv.gz"):
-        opts = {"header": "true", "inferSchema": "true"}
+        opts = {"header": "true", "inferSchema": "true", "escape": '"', "mode": "FAILFAST"}
         opts.update(csv_options or {})
         return spark.read.options(**opts).csv(escape_glob(uri))
     raise ValueError(f"cannot tell the format of object {key!r} from its extension")
