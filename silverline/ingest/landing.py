@@ -1,7 +1,8 @@
 """Fetch files named in a manifest into a store, in parallel on the executors.
 
-Every fetched file is written under a temporary name and renamed into place once complete, so no partial file
-ever sits under its final name, and a file already present under its final name is not fetched again.  The
+Every fetched file is written under a temporary name and renamed into place once it has the length that its server
+announced, so no partial file ever sits under its final name.  A small hidden file beside it records its URL: a file
+already present is not fetched again, and another URL with the same base name never passes for it.  The
 status table is written once and read back, so a re-evaluation of the plan never fetches twice.
 """
 
@@ -32,14 +33,25 @@ def _store(url: str, dest: str, timeout: float, keep_existing: bool) -> int:
 
     filesystem, path = filesystem_for(dest)
     info = filesystem.get_file_info(path)
+    parent, name = path.rsplit("/", 1)
+    origin = f"{parent}/.{name}.url"
     if keep_existing and info.type == pafs.FileType.File:
+        with filesystem.open_input_stream(origin) as file:
+            stored = file.read().decode()
+        if stored != url:
+            raise FileExistsError(f"{name} is already there from {stored}")
         return int(info.size)
-    parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.landing-{uuid.uuid4().hex}"
     try:
         with urllib.request.urlopen(url.strip(), timeout=timeout) as resp, filesystem.open_output_stream(tmp, compression=None) as out:
+            announced = resp.headers.get("Content-Length")
             shutil.copyfileobj(resp, out, CHUNK)
+        size = int(filesystem.get_file_info(tmp).size)
+        if announced is not None and size != int(announced):
+            raise OSError(f"got {size} of {announced} bytes")
+        with filesystem.open_output_stream(origin) as file:
+            file.write(url.encode())
         filesystem.move(tmp, path)
     except BaseException:
         if filesystem.get_file_info(tmp).type == pafs.FileType.File:

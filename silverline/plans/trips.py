@@ -30,7 +30,7 @@ from silverline.operators.typing import accepted_rows, rejected_rows, type_text_
 from silverline.plans.tables import table
 from silverline.sinks.files import write_new_parquet, write_partitioned
 from silverline.sinks.jdbc import write_table
-from silverline.workspace import new_work_dir, scratch_database_url
+from silverline.workspace import new_work_dir, path_exists, scratch_database_url
 
 log = logging.getLogger(__name__)
 
@@ -164,23 +164,31 @@ def clean_period(
     ``source_file`` is the period's file name; it becomes a column of every row.  The job logs and returns the
     number of zero-passenger rows seen before filtering, keeps positive passenger counts and fails before any
     write if a zero-passenger row remains.  It then replaces that period's object in ``silver_dir`` (the
-    folder ``source_file=<name>``, through dynamic partition overwrite, so no other period is touched) and
-    appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.
+    folder ``source_file=<name>``, even when no row is left, so no other period is touched) and
+    appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.  A period that has no
+    file has no rows.
     """
-    bronze = spark.read.parquet(bronze_file).withColumn("source_file", F.lit(source_file))
+    landed = path_exists(spark, bronze_file)
+    bronze = spark.read.parquet(bronze_file) if landed else spark.createDataFrame([], TRIP_FILE_SCHEMA)
+    bronze = bronze.withColumn("source_file", F.lit(source_file))
     bronze = bronze.select("source_file", *[c for c in bronze.columns if c != "source_file"])
     zeros = bronze.agg(F.count_if(zero_passenger(bronze)).alias("z")).first()["z"]
     log.info("%s: %d zero-passenger rows before filtering", bronze_file, zeros)
     cleaned = keep_positive_passengers(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_no_zero_passengers(cleaned)
-        write_partitioned(cleaned, silver_dir, ["source_file"], mode="overwrite")
+        _replace_period(cleaned, silver_dir, source_file)
         write_table(cleaned, jdbc_url, jdbc_table, mode="append", properties=jdbc_properties)
     finally:
         cleaned.unpersist()
     return int(zeros)
 
 
+def _replace_period(cleaned: DataFrame, silver_dir: str, source_file: str) -> None:
+    """Put the rows of one period in place of what its silver folder holds."""
+    cleaned.drop("source_file").write.mode("overwrite").parquet(f"{silver_dir.rstrip('/')}/source_file={source_file}")
+
+
 def backfill_silver(
     bronze: DataFrame,
     silver_dir: str,
@@ -192,12 +200,16 @@ def backfill_silver(
 
     Silver is partitioned by ``source_file``, one folder per period, and written with dynamic partition
     overwrite so a rerun replaces only the periods it covers.  The zero-passenger check runs over the cleaned
-    rows before anything is written; each taxi type's rows are then appended to its database table.
+    rows before anything is written; each taxi type's rows of these periods are then appended to its database table.
     """
     cleaned = keep_positive_passengers(bronze)
     check_no_zero_passengers(cleaned)
+    kept = bronze.groupBy("source_file").agg(F.count_if(positive(bronze, "passenger_count")).alias("n"))
+    periods = {r["source_file"]: r["n"] for r in kept.where("source_file IS NOT NULL").collect()}
     write_partitioned(cleaned, silver_dir, ["source_file"], mode="overwrite")
-    silver = read_trip_silver(bronze.sparkSession, silver_dir)
+    for emptied in sorted(p for p, n in periods.items() if n == 0):
+        _replace_period(cleaned.limit(0), silver_dir, emptied)
+    silver = read_trip_silver(bronze.sparkSession, silver_dir).where(F.col("source_file").isin(sorted(periods)))
     types = [r["t"] for r in silver.select(period_type().alias("t")).distinct().where("t IS NOT NULL").collect()]
     for t in sorted(types):
         rows = silver.where(period_type() == t)
@@ -272,12 +284,12 @@ def load_trip_csv(
     typed = type_trip_text(text.select(*TRIP_TYPES.keys()))
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected_rows(typed, TRIP_TYPES).write.mode("append").parquet(quarantine_dir)
         accepted = accepted_rows(typed, TRIP_TYPES)
         zeros = accepted.agg(F.count_if(zero_passenger(accepted)).alias("z")).first()["z"]
         log.info("%s: %d zero-passenger rows before filtering", csv_path, zeros)
         kept = keep_positive_passengers(accepted)
         check_no_zero_passengers(kept)
+        rejected_rows(typed, TRIP_TYPES).write.mode("append").parquet(quarantine_dir)
         write_table(kept, jdbc_url, jdbc_table, mode="overwrite", properties=jdbc_properties)
     finally:
         typed.unpersist()
@@ -422,12 +434,17 @@ def trip_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _duration_seconds() -> Column:
+    """Seconds from pickup to drop-off by the wall clock, whatever the session's time zone."""
+    return F.expr("CAST(CAST(tpep_dropoff_datetime - tpep_pickup_datetime AS INTERVAL SECOND) AS BIGINT)")
+
+
 def trip_duration_median_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper-median trip duration in seconds per pickup zone (negative durations left out)."""
     df = trips(spark, tables_dir)
     dur = df.select(
         "PULocationID",
-        F.expr("timestampdiff(SECOND, tpep_pickup_datetime, tpep_dropoff_datetime)").cast("bigint").alias("duration_s"),
+        _duration_seconds().alias("duration_s"),
     ).where(F.col("duration_s") >= 0)
     med = upper_median(dur, "duration_s", by=["PULocationID"], out="median_duration_s")
     return med.select("PULocationID", F.col("n").alias("trips"), "median_duration_s")
@@ -442,7 +459,7 @@ def trip_zone_pair_median_duration(spark: SparkSession, tables_dir: str) -> Data
     dur = df.select(
         "PULocationID",
         "DOLocationID",
-        F.expr("timestampdiff(SECOND, tpep_pickup_datetime, tpep_dropoff_datetime)").cast("bigint").alias("duration_s"),
+        _duration_seconds().alias("duration_s"),
     ).where(F.col("duration_s") >= 0)
     med = upper_median(dur, "duration_s", by=["PULocationID", "DOLocationID"], out="median_duration_s")
     return med.select("PULocationID", "DOLocationID", F.col("n").alias("trips"), "median_duration_s")
@@ -488,13 +505,15 @@ def trip_fare_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: i
     )
 
 
-def trip_zone_daily_distinct_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per pickup zone and date: exact trips and an estimate of distinct drop-off zones."""
-    df = trips(spark, tables_dir)
-    return df.groupBy("PULocationID", F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("DOLocationID", rsd).cast("double").alias("dropoff_zones"),
-    )
+def trip_zone_daily_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone and date: trips and distinct drop-off zones.
+
+    Most groups hold a few zones, where a sketch that is off by one is off by far too much.  Zone codes are few, so
+    counting per drop-off zone first keeps the shuffle small and the number exact.
+    """
+    days = trips(spark, tables_dir).groupBy("PULocationID", F.to_date("tpep_pickup_datetime").alias("pickup_date"), "DOLocationID")
+    return days.agg(F.count(F.lit(1)).alias("trips")).groupBy("PULocationID", "pickup_date").agg(
+        F.sum("trips").alias("trips"), F.count("DOLocationID").cast("double").alias("dropoff_zones"))
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -160,8 +160,8 @@ def narrowest_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     numeric = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^(NaN|-?Infinity)$"
     day = r"^\d{4}-\d{2}-\d{2}"
     shape = {"int": numeric, "bigint": numeric, "double": numeric, "boolean": "(?i)^(true|false)$", "date": day + "$", "timestamp_ntz": day + "[ T]"}
-    fits = lambda c, t: F.every(value(c).rlike(shape[t]) & value(c).try_cast(t).isNotNull() & (
-        ~value(c).contains(".") if t in ("int", "bigint") else F.lit(True)))
+    fits = lambda c, t: F.every(F.when(value(c).isNotNull(), value(c).rlike(shape[t]) & value(c).try_cast(t).isNotNull() & (
+        ~value(c).contains(".") if t in ("int", "bigint") else F.lit(True))))
     found = df.agg(*(F.coalesce(F.array_min(F.filter(F.array(*(F.when(fits(c, t), i) for i, t in enumerate(options))), lambda i: i.isNotNull())),
                                 F.lit(len(options))) for c in columns)).first()
     return {c: [*options, "string"][i] for c, i in zip(columns, found)}

@@ -162,7 +162,7 @@ def test_fail_fast_rerun_replaces_objects(spark):
         f.write(b"newer")
     assert land(spark, manifest, store, fail_fast=True).first()["bytes"] == 5
     assert open(f"{store}/bronze/a.bin", "rb").read() == b"newer"
-    assert sorted(os.listdir(f"{store}/bronze")) == ["a.bin"]
+    assert sorted(os.listdir(f"{store}/bronze")) == [".a.bin.url", "a.bin"]
 
 
 def test_cycle_count_flow_from_raw_files(spark):
