@@ -94,7 +94,7 @@ def _split_header(header: str, sep: str) -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 
 
-_RECORD = "_record"
+_RECORD = "\u0001record"
 
 
 def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
@@ -128,7 +128,9 @@ def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, m
     names = F.create_map(*(x for h in layouts for x in (F.lit(h), F.array(*map(F.lit, split[h])))))[F.col("header")]
     rows = rows.select("uri", names.alias("names"), "fields", count.alias("field_count"), record.alias("record"), "header")
     every = list(dict.fromkeys(c for h in layouts for c in split[h]))
-    return rows.where(F.col("record").isNull() | (F.col("record") != F.col("header"))).drop("header"), every
+    # Spark refuses to read records by their text alone, as a count would, so the filter looks at a field too.
+    parsed = F.coalesce(F.col("fields")[0], F.lit("")) != _RECORD
+    return rows.where(parsed & (F.col("record").isNull() | (F.col("record") != F.col("header")))).drop("header"), every
 
 
 def _file_of(uri: Column) -> Column:
