@@ -28,6 +28,7 @@ from silverline.plans.tables import table
 
 RETAINED = 24  # sketch size
 _MISS = 1e-9  # accepted chance that a sketch hides a pair at the threshold
+_FILTER_BITS = 26
 _ORDER_BITS = 18  # shingle frequencies are counted in 2**18 cells; they only set an order, so sharing a cell is harmless
 
 
@@ -166,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     crowded = hubs.select("value")
     wanted = listed.join(crowded, "value", "left_semi").select(F.col("rep").alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = saved(_likely_in(docs, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .mapInArrow(_full_sets(width), "rep long, shingles array<long>"), "shingle-sets")
     links = saved(_confirmed(stars, sets, percent), "star-links")
     groups = saved(connected_components(links), "star-components")
@@ -183,6 +184,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def _likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id isn't in ``wanted``, so that a join needn't move their texts.
+
+    The filter is a table of ``2**_FILTER_BITS`` bits (8 MB) whatever the number of documents. It drops no wanted row.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
+    parts = (wanted.select(cell.alias("cell")).groupBy(F.shiftright("cell", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("cell") % (1 << 15)).alias("bits")).toArrow())
+    bits = np.zeros((1 << _FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, held in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        bits[part] = np.frombuffer(held, np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def held(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False)
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.where("doc_id IS NOT NULL").where(held(cell))
+
+
 def _across(listed: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be alike though the hubs of their lists left them in different components.
 
