@@ -8,7 +8,7 @@ column names, keeps positive counts and adds calendar features and a weather cat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.dates import clock_hour, day_first_date, file_quarter_label, quarter_label
@@ -185,6 +185,37 @@ def counts_silver_partition_summary(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
+def counts_silver_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per silver partition after refining the same bronze once and twice: a rerun appends every row again."""
+    lookup = table(spark, tables_dir, "weather_categories")
+    silver_dir = write_silver_from_tables(spark, tables_dir)
+    rows = lambda name: F.count(F.lit(1)).alias(name)
+    # A table read before the second run keeps to the files of the first.
+    once = read_silver(spark, silver_dir).groupBy(*SILVER_PARTITIONS).agg(rows("rows_once")).alias("once")
+    refine_bronze_to_silver(to_bronze(raw_counts(spark, tables_dir)), lookup, silver_dir)
+    twice = (read_silver(spark, silver_dir).groupBy(*SILVER_PARTITIONS)
+             .agg(rows("rows_twice"), F.sum("count").cast("bigint").alias("total_count")).alias("twice"))
+    same = [F.col(f"once.{c}").eqNullSafe(F.col(f"twice.{c}")) for c in SILVER_PARTITIONS]
+    return twice.join(once, same, "left").select(
+        *(f"twice.{c}" for c in SILVER_PARTITIONS), F.coalesce("rows_once", F.lit(0)).alias("rows_once"), "rows_twice", "total_count")
+
+
+def counts_site_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and quarter, the mean count against that of the same quarter a year before, where both have readings."""
+    dated = to_bronze(raw_counts(spark, tables_dir)).where("date IS NOT NULL AND count >= 0")
+    quarters = (
+        dated.groupBy("site_id", F.year("date").alias("year"), F.quarter("date").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("readings"), (F.sum("count") / F.count(F.lit(1))).alias("mean_count"))
+    )
+    year_before = Window.partitionBy("site_id", "quarter").orderBy("year").rangeBetween(-1, -1)
+    return (
+        quarters.withColumns({"previous_readings": F.first("readings").over(year_before), "previous_mean": F.first("mean_count").over(year_before)})
+        .where("previous_readings IS NOT NULL")
+        .withColumn("change", F.when(F.col("previous_mean") != 0, F.col("mean_count") / F.col("previous_mean") - 1))
+        .select("site_id", "year", "quarter", "readings", "previous_readings", "mean_count", "previous_mean", "change")
+    )
+
+
 def counts_by_weather_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, total count and distinct raw labels per weather category of silver."""
     return silver_rows(spark, tables_dir).groupBy("weather_category").agg(
@@ -408,6 +439,25 @@ SELECT year_date, month, date, count(*) AS rows, CAST(sum(count) AS BIGINT) AS t
 FROM silver GROUP BY year_date, month, date
 """
 
+COUNTS_SILVER_RERUN_APPEND_SQL = SILVER_ROWS_SQL + """
+SELECT year_date, month, date, count(*) AS rows_once, 2 * count(*) AS rows_twice, CAST(2 * sum(count) AS BIGINT) AS total_count
+FROM silver GROUP BY year_date, month, date
+"""
+
+COUNTS_SITE_YEARLY_CHANGE_SQL = r"""
+WITH dated AS (
+    SELECT site_id, count,
+        CASE WHEN regexp_full_match(date, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS d
+    FROM count_readings WHERE count >= 0
+), quarters AS (
+    SELECT site_id, year(d) AS year, quarter(d) AS quarter, count(*) AS readings, sum(count) / count(*) AS mean_count
+    FROM dated WHERE d IS NOT NULL GROUP BY ALL
+)
+SELECT q.site_id, CAST(q.year AS INTEGER) AS year, CAST(q.quarter AS INTEGER) AS quarter, q.readings, p.readings AS previous_readings,
+       q.mean_count, p.mean_count AS previous_mean, CASE WHEN p.mean_count <> 0 THEN q.mean_count / p.mean_count - 1 END AS change
+FROM quarters q JOIN quarters p ON q.site_id IS NOT DISTINCT FROM p.site_id AND q.quarter = p.quarter AND q.year = p.year + 1
+"""
+
 COUNTS_BY_WEATHER_CATEGORY_SQL = SILVER_ROWS_SQL + """
 SELECT weather_category, count(*) AS readings, CAST(sum(count) AS BIGINT) AS total_count,
        count(DISTINCT weather) AS distinct_labels

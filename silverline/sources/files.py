@@ -146,7 +146,8 @@ def malformed_csv_records(
     """
     rows, _ = _csv_records(spark, prefix, sep, glob, multi_line)
     mark = re.escape(sep)
-    parts = F.regexp_extract_all("record", F.lit(f'(?:^|{mark})("(?:[^"]|"")*+"|[^{mark}]*+)'), F.lit(1))
+    # Each match begins with a separator, so that none is empty and an empty first field counts.
+    parts = F.regexp_extract_all(F.concat(F.lit(sep), "record"), F.lit(f'{mark}("(?:[^"]|"")*+"|[^{mark}]*+)'), F.lit(1))
     plain = F.transform(parts, lambda t: F.when(t.startswith('"'), F.replace(F.substr(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))).otherwise(t))
     # The parser keeps no text of a record that fills its columns exactly; there the columns hold every field.
     filled = F.transform("fields", lambda t: F.when(t.isNull() | (t == EMPTY_TEXT_MARK), "").otherwise(t))

@@ -35,6 +35,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -21,6 +21,8 @@ CASES = [
     ("counts_bronze_to_silver", counts.COUNTS_BRONZE_TO_SILVER_SQL),
     ("silver_weather_rows", counts.SILVER_WEATHER_ROWS_SQL),
     ("counts_silver_partition_summary", counts.COUNTS_SILVER_PARTITION_SUMMARY_SQL),
+    ("counts_silver_rerun_append", counts.COUNTS_SILVER_RERUN_APPEND_SQL),
+    ("counts_site_yearly_change", counts.COUNTS_SITE_YEARLY_CHANGE_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ ROWS = ['1,"Roe, ""Jo"", Mrs. A",x', '2,"ends in \\",""', '3,"""",', "4,a\\,b"]
 def folder(tmp_path):
     (tmp_path / "in/deep").mkdir(parents=True)
     (tmp_path / "in/a.csv").write_text("id,name,note\n" + "\n".join(ROWS) + "\n")
-    (tmp_path / "in/deep/b%20c.csv").write_text('note,id\nn,5\n6\nn,7,"LOST, ""1"""\nn,8,9,10,11\n')
+    (tmp_path / "in/deep/b%20c.csv").write_text('note,id\nn,5\n6\nn,7,"LOST, ""1"""\nn,8,9,10,11\n,,12\n')
     return str(tmp_path)
 
 
@@ -22,7 +22,7 @@ def test_quoted_text_comes_back_and_bad_records_are_set_apart(spark, folder):
         ("a.csv", "1", 'Roe, "Jo", Mrs. A', "x"), ("a.csv", "2", "ends in \\", ""), ("a.csv", "3", '"', None),
         ("a.csv", "4", "a\\", "b"), ("b%20c.csv", "5", None, "n")]
     assert sorted(tuple(r) for r in malformed_csv_records(spark, f"{folder}/in").collect()) == [
-        ("b%20c.csv", 1, ["6"]), ("b%20c.csv", 3, ["n", "7", 'LOST, "1"']), ("b%20c.csv", 5, ["n", "8", "9", "10", "11"])]
+        ("b%20c.csv", 1, ["6"]), ("b%20c.csv", 3, ["", "", "12"]), ("b%20c.csv", 3, ["n", "7", 'LOST, "1"']), ("b%20c.csv", 5, ["n", "8", "9", "10", "11"])]
 
 
 def test_bad_records_stop_a_read_that_does_not_expect_them(spark, folder):
