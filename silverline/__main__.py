@@ -11,13 +11,13 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from silverline.plans import counts, landing, passengers, staff, trips
+from silverline.plans import counts, fleet, landing, passengers, schema_drift, staff, trips
 
 
 def reports() -> dict:
     """Every documented ``(spark, tables_dir) -> DataFrame`` function of the plan modules, by name."""
     found = {}
-    for module in (counts, trips, passengers, staff, landing):
+    for module in (counts, trips, fleet, schema_drift, passengers, staff, landing):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

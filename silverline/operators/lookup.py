@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.operators.joins import bounded_broadcast
 
 DEFAULT_CATEGORY = "Other"
 
@@ -39,5 +38,5 @@ def with_category(
     """
     key = "__lookup_label"
     lk = resolved.select(F.col(label).alias(key), F.col(category).alias(out))
-    joined = df.join(bounded_broadcast(lk), F.col(value) == F.col(key), "left")
+    joined = df.join(lk, F.col(value) == F.col(key), "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default))).drop(key)

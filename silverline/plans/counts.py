@@ -16,7 +16,6 @@ from silverline.functions.numeric import positive
 from silverline.functions.text import char_count, fold_spaces
 from silverline.operators.columns import name_mapping, normalise_column_names
 from silverline.operators.dedup import drop_exact_repeats, exact_repeats
-from silverline.operators.joins import bounded_broadcast
 from silverline.operators.lookup import resolve_last_wins, with_category
 from silverline.operators.median import upper_median
 from silverline.operators.ranking import preview_per_group, top_n
@@ -310,7 +309,7 @@ def counts_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_counts(spark, tables_dir)
     labels = table(spark, tables_dir, "weather_categories").select(F.col("label").alias("__label")).distinct()
     distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    flagged = distinct_rows.join(bounded_broadcast(labels), F.col("weather") == F.col("__label"), "left")
+    flagged = distinct_rows.join(labels, F.col("weather") == F.col("__label"), "left")
     parsed = day_first_date("date")
     rules = {
         "null_date": F.col("date").isNull(),
@@ -384,8 +383,8 @@ def weather_unmapped_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = listing.select(fold_spaces("label").alias("__folded")).distinct().withColumn("__hit", F.lit(True))
     raw = raw_counts(spark, tables_dir).where(F.col("weather").isNotNull())
     counted = raw.groupBy("weather").agg(F.count(F.lit(1)).alias("readings"))
-    unlisted = counted.join(bounded_broadcast(labels), counted["weather"] == labels["label"], "left_anti")
-    matched = unlisted.join(bounded_broadcast(folded), fold_spaces("weather") == F.col("__folded"), "left")
+    unlisted = counted.join(labels, counted["weather"] == labels["label"], "left_anti")
+    matched = unlisted.join(folded, fold_spaces("weather") == F.col("__folded"), "left")
     return matched.select("weather", "readings", F.coalesce("__hit", F.lit(False)).alias("folded_match"))
 
 

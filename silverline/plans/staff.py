@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators.dedup import one_row_per_key
-from silverline.operators.joins import bounded_broadcast
 from silverline.operators.ranking import top_n
 from silverline.plans.tables import table
 from silverline.workspace import shared_root
@@ -30,7 +29,7 @@ def staff_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees joined to their department on the text id read as a number; only matches, both keys kept."""
     emp = staff(spark, tables_dir)
     dept = table(spark, tables_dir, "departments").select("dept_id", "dept_name")
-    joined = emp.join(bounded_broadcast(dept), integer_key("emp_dept_id") == F.col("dept_id"), "inner")
+    joined = emp.join(dept, integer_key("emp_dept_id") == F.col("dept_id"), "inner")
     return joined.select(*emp.columns, "dept_id", "dept_name")
 
 

@@ -97,34 +97,30 @@ def _split_header(header: str, sep: str) -> list[str]:
 _RECORD = "\u0001record"
 
 
-def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
-    """Every record under ``prefix`` with its file's column names, in one scan whatever the number of layouts.
+def _record_schema(width: int) -> StructType:
+    return StructType([StructField(c, StringType()) for c in [*(f"_{i}" for i in range(width)), _RECORD]])
 
-    Returns ``uri, names, fields, field_count, record`` and all column names in order of appearance.  Only the distinct
-    header lines come to the driver.
-    """
-    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
-    if not layouts:
-        raise FileNotFoundError(f"no files under {prefix}")
+
+def _record_options(sep: str, multi_line: bool) -> dict[str, str]:
+    return {"sep": sep, "escape": '"', "emptyValue": EMPTY_TEXT_MARK, "multiLine": str(multi_line).lower(),
+            "columnNameOfCorruptRecord": _RECORD, "columnPruning": "false", "recursiveFileLookup": "true"}
+
+
+def _placed(rows: DataFrame, width: int) -> DataFrame:
+    """Records by position: ``uri, fields`` and the record's own text where the parser kept it."""
+    return rows.select(F.col("_metadata.file_path").alias("uri"), F.array(*(f"_{i}" for i in range(width))).alias("fields"), _RECORD)
+
+
+def _named_records(rows: DataFrame, headers: DataFrame, layouts: list[str], sep: str) -> tuple[DataFrame, list[str]]:
+    """Give each record the column names of its own file's header, count its fields, and leave out the headers."""
     split = {h: _split_header(h, sep) for h in layouts}
-    # One field more than the widest header, so that the parser hands over each record's own text.
-    places = [f"_{i}" for i in range(max(map(len, split.values())) + 1)]
-    reader = (
-        spark.read.schema(StructType([StructField(c, StringType()) for c in [*places, _RECORD]]))
-        .option("sep", sep).option("escape", '"').option("emptyValue", EMPTY_TEXT_MARK).option("multiLine", str(multi_line).lower())
-        .option("columnNameOfCorruptRecord", _RECORD).option("columnPruning", "false").option("recursiveFileLookup", "true")
-    )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    rows = reader.csv(prefix).select(F.col("_metadata.file_path").alias("uri"), F.array(*places).alias("fields"), _RECORD)
     if len(layouts) == 1:
         rows = rows.withColumn("header", F.lit(layouts[0]))
     else:
         rows = rows.join(headers, "uri")
     record = F.regexp_replace(_RECORD, "^\ufeff|[\r\n]+$", "")
     bare = F.regexp_replace(record, '"(?:[^"]|"")*+"', "")
-    count = F.coalesce(F.char_length(bare) - F.char_length(F.replace(bare, F.lit(sep), F.lit(""))) + 1, F.lit(len(places)))
+    count = F.coalesce(F.char_length(bare) - F.char_length(F.replace(bare, F.lit(sep), F.lit(""))) + 1, F.size("fields"))
     names = F.create_map(*(x for h in layouts for x in (F.lit(h), F.array(*map(F.lit, split[h])))))[F.col("header")]
     rows = rows.select("uri", names.alias("names"), "fields", count.alias("field_count"), record.alias("record"), "header")
     every = list(dict.fromkeys(c for h in layouts for c in split[h]))
@@ -133,6 +129,24 @@ def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, m
     return rows.where(parsed & (F.col("record").isNull() | (F.col("record") != F.col("header")))).drop("header"), every
 
 
+def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
+    """Every record under ``prefix`` with its file's column names, in one scan whatever the number of layouts.
+
+    Returns ``uri, names, fields, field_count, record`` and all column names in order of appearance.  Only the distinct
+    header lines come to the driver.
+    """
+    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
+    if not layouts:
+        raise FileNotFoundError(f"no files under {prefix}")
+    # One field more than the widest header, so that the parser hands over each record's own text.
+    width = max(len(_split_header(h, sep)) for h in layouts) + 1
+    reader = spark.read.options(**_record_options(sep, multi_line)).schema(_record_schema(width))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return _named_records(_placed(reader.csv(prefix), width), headers, layouts, sep)
+
+
 def _file_of(uri: Column) -> Column:
     return decoded_file_name(F.substring_index(uri, "/", -1))
 
@@ -170,6 +184,36 @@ def narrowest_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     return {c: [*options, "string"][i] for c, i in zip(columns, found)}
 
 
+def _columns_by_name(rows: DataFrame, names: list[str], skip_malformed: bool) -> DataFrame:
+    fits = F.col("field_count") == F.size("names")
+    if not skip_malformed:
+        fits = F.when(fits, True).otherwise(F.raise_error(F.format_string(
+            "%s: a record has %d fields, its header %d: %s", "uri", "field_count", F.size("names"), "record")))
+    value = lambda c: F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)
+    return keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
+
+
+def csv_record_stream(spark: SparkSession, prefix: str, width: int, sep: str = ",", max_files_per_trigger: int | None = None) -> DataFrame:
+    """New CSV files under ``prefix`` as a stream of records of up to ``width`` fields, for :func:`bind_by_header`."""
+    reader = spark.readStream.options(**_record_options(sep, False)).schema(_record_schema(width + 1)).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _placed(reader.csv(prefix), width + 1)
+
+
+def bind_by_header(records: DataFrame, sep: str = ",", file_column: str = "source_file") -> DataFrame:
+    """One batch of :func:`csv_record_stream` as text columns, each value bound by its own file's header.
+
+    A record whose number of fields isn't its header's stops the batch.
+    """
+    files = records.select("uri").distinct().withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
+    headers = files.mapInPandas(_headers, "uri string, header string").persist(StorageLevel.MEMORY_AND_DISK)
+    layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
+    rows, names = _named_records(records, headers, layouts, sep)
+    out = _columns_by_name(rows, names, skip_malformed=False)
+    return out.select(_file_of(F.col("uri")).alias(file_column), *names)
+
+
 def read_csv_by_header(
     spark: SparkSession,
     prefix: str,
@@ -194,12 +238,7 @@ def read_csv_by_header(
     such records to :func:`malformed_csv_records`.
     """
     rows, names = _csv_records(spark, prefix, sep, glob, multi_line)
-    fits = F.col("field_count") == F.size("names")
-    if not skip_malformed:
-        fits = F.when(fits, True).otherwise(F.raise_error(F.format_string(
-            "%s: a record has %d fields, its header %d: %s", "uri", "field_count", F.size("names"), "record")))
-    value = lambda c: F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)
-    out = keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
+    out = _columns_by_name(rows, names, skip_malformed)
     if infer:
         out = out.select("uri", *(F.col(f"`{c}`").try_cast(t).alias(c) for c, t in narrowest_types(out, names).items()))
     out = out.withColumn(file_column, _file_of(F.col("uri"))).select(file_column, *names) if file_column else out.drop("uri")
