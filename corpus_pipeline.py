@@ -16,9 +16,14 @@ from silverline.llm.common import saved
 from silverline.plans.tables import table
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date with ``text``."""
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or are mostly their host's boilerplate."""
-    return quality_rules.good_documents(docs)
+    """Remove the host's boilerplate lines; drop documents that are too short, repeat themselves, or were mostly such lines."""
+    return _counted(quality_rules.good_documents(docs))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +34,7 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def personal_data_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and credentials in texts by their kind."""
-    return (docs.withColumn("text", personal_data.redacted(F.col("text")))
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    return _counted(docs.withColumn("text", personal_data.redacted(F.col("text"))))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Quality rules: per-document counts, and lines that a host repeats over many documents.
+"""Quality rules: per-document counts, and removal of lines that a host repeats over many documents.
 
-All of it is DataFrame expressions. Texts are read whole; only hashes of lines are shuffled.
+All of it is DataFrame expressions. Texts are read whole; common lines are found by their hashes.
 """
 
 from __future__ import annotations
@@ -54,19 +54,30 @@ def text_counts(text: Column) -> Column:
         _repeated_words(words).cast("long").alias("n_repeat_words")))
 
 
-def _normal_lines(text: Column) -> Column:
-    """The distinct lines with a word: lower case, digits as 0, blanks trimmed."""
+def _all_normal_lines(text: Column) -> Column:
+    """Every line of a text, in order: lower case, digits as 0, blanks trimmed."""
     folded = F.regexp_replace(F.lower(text), "[0-9]", "0")
-    return F.array_distinct(F.filter(F.transform(F.split(folded, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c"))),
-                                     lambda line: line != ""))
+    return F.transform(F.split(folded, "\n", -1), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+
+
+def _normal_lines(text: Column) -> Column:
+    """The distinct normal lines with a word."""
+    return F.array_distinct(F.filter(_all_normal_lines(text), lambda line: line != ""))
+
+
+def _without_lines(text: Column, common: Column) -> Column:
+    """The text without the lines whose normal form has a hash in ``common``; the other lines keep their order and form."""
+    own = let(_all_normal_lines(text), lambda normal: F.filter(
+        F.split(text, "\n", -1), lambda line, i: ~F.array_contains(common, F.xxhash64(F.get(normal, i)))))
+    return F.when(common.isNull(), text).otherwise(F.array_join(own, "\n"))
 
 
 def boilerplate(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
-    """How much of each text of a host is lines that the host repeats: ``host_key, text_key, line_chars, common_chars``.
+    """The lines of each text that its host repeats: ``host_key, text_key, line_chars, common_chars, common_lines``.
 
     A line is common when more than ``max_texts`` different texts of the same ``source`` hold it. Exact copies of a
     text count once. The text with the smallest doc_id keeps a common line, so the line's content isn't lost everywhere.
-    Only texts with a common line are returned.
+    Only texts with a common line to remove are returned; ``common_lines`` holds the hashes of those lines.
     """
     lines = (docs.where("text IS NOT NULL")
              .select("doc_id", _host_key().alias("host_key"), _text_key().alias("text_key"),
@@ -78,7 +89,7 @@ def boilerplate(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFra
               .agg(F.count("*").alias("texts"), F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
               .where(F.col("texts") > max_texts))
     touched = (lines.join(common, ["host_key", "line_key"]).where("text_key <> first_text")
-               .groupBy("host_key", "text_key").agg(F.sum("chars").alias("common_chars")))
+               .groupBy("host_key", "text_key").agg(F.sum("chars").alias("common_chars"), F.collect_list("line_key").alias("common_lines")))
     totals = lines.groupBy("host_key", "text_key").agg(F.sum("chars").alias("line_chars"))
     return totals.join(touched, ["host_key", "text_key"])
 
@@ -101,29 +112,32 @@ def _depleted() -> Column:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, unchanged, with all their columns."""
-    rejected = boilerplate(docs).where(_depleted()).select("host_key", "text_key")
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns; ``text`` is without the host's common lines."""
     marked = docs.select(F.struct("*").alias("row"), _host_key().alias("host_key"), _text_key().alias("text_key"))
     return (marked.where(~_fails(text_counts(F.col("row.text"))))
-            .join(rejected, ["host_key", "text_key"], "left_anti").select("row.*"))
+            .join(boilerplate(docs), ["host_key", "text_key"], "left").where(~F.coalesce(_depleted(), F.lit(False)))
+            .select(F.col("row").withField("text", _without_lines(F.col("row.text"), F.col("common_lines"))).alias("row"))
+            .select("row.*"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Apply the rules to ``doc_id, text, source``: a row per input row with its counts and verdict.
+    """Apply the rules to ``doc_id, text, source``: a row per input row with its counts, verdict and remaining text.
 
     ``base_failed``: fewer than 50 words, or over half of the words repeated. ``kept``: passed that, and lines that the
-    host does not repeat make up at least half of it. A null text is empty and fails; a null source is a host of its
-    own. Equal rows get equal verdicts. Other columns are ignored.
+    host does not repeat make up at least half of it. ``text`` is without the host's common lines; the counts are those of
+    the whole text. A null text is empty and fails; a null source is a host of its own. Equal rows get equal verdicts.
+    Other columns are ignored.
     """
-    counted = docs.select("doc_id", _host_key().alias("host_key"), _text_key().alias("text_key"),
+    counted = docs.select("doc_id", "text", _host_key().alias("host_key"), _text_key().alias("text_key"),
                           text_counts(F.col("text")).alias("counts"))
     failed = _fails(F.col("counts"))
     return (counted.join(boilerplate(docs), ["host_key", "text_key"], "left")
             .select("doc_id", "counts.*", failed.alias("base_failed"),
                     (~failed & ~F.coalesce(_depleted(), F.lit(False))).alias("kept"),
-                    F.coalesce("common_chars", F.lit(0)).cast("long").alias("common_line_chars")))
+                    F.coalesce("common_chars", F.lit(0)).cast("long").alias("common_line_chars"),
+                    _without_lines(F.col("text"), F.col("common_lines")).alias("text")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every row of ``documents``."""
+    """Counts, verdict and remaining text of the quality rules for every row of ``documents``."""
     return judge(table(spark, tables_dir, "documents"))

@@ -45,5 +45,18 @@ def test_depleted_documents_are_rejected_and_clean_ones_kept(spark):
     assert kept == {0} | {r[0] for r in rows if r[0] >= 1000}
 
 
+def test_common_lines_leave_the_texts(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    own = [(fresh(40), fresh(40)) for _ in range(130)]
+    rows = [(i, f"{a}\n\n  Page {i % 10} of Example News\t\n{b}\npage 7 of example news", "h", "same") for i, (a, b) in enumerate(own)]
+    docs = spark.createDataFrame(rows + [(500, rows[5][1], "other", "same"), (501, None, "h", "same")], SCHEMA)
+    expected = {i: f"{a}\n\n{b}" for i, (a, b) in enumerate(own)} | {0: rows[0][1], 500: rows[5][1]}  # the first text keeps the line
+    good = quality_rules.good_documents(docs)
+    assert good.columns == docs.columns
+    assert {r.doc_id: r.text for r in good.where("n_words = 'same'").collect()} == expected
+    assert {r.doc_id: r.text for r in quality_rules.judge(docs).collect()} == expected | {501: None}
+
+
 def test_empty_table(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
