@@ -37,7 +37,7 @@ IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
     for length, countries in IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
 NATIONAL_ID = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 LOCAL_PHONE = r"(?<![0-9+().-]|[0-9+]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-]?[0-9]{4}(?![0-9-])"
-SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,128}(?![A-Za-z0-9+/_-])"
+SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 
 # Words that raise a span's score when they stand shortly before it, by kind.
 CONTEXT = {
@@ -89,7 +89,7 @@ ADDED: list[tuple[str, str, Callable[[Column], Column] | None, float, float]] =
     ("national_id", NATIONAL_ID, None, 0.5, 0.9),
     ("local_phone", LOCAL_PHONE, None, 0.4, 0.8),
     # Long mixed strings are mostly harmless; a cloud access key shows by its prefix, others by the word before them.
-    ("secret", SECRET, None, 0.2, 0.9),
+    ("secret", SECRET, lambda hit: hit.rlike("[0-9]"), 0.2, 0.9),
 ]
 _KEY_PREFIX = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$"
 
