@@ -204,12 +204,16 @@ def csv_record_stream(spark: SparkSession, prefix: str, width: int, sep: str = "
 def bind_by_header(records: DataFrame, sep: str = ",", file_column: str = "source_file") -> DataFrame:
     """One batch of :func:`csv_record_stream` as text columns, each value bound by its own file's header.
 
-    A record whose number of fields isn't its header's stops the batch.
+    A record whose number of fields isn't its header's stops the batch, as does a header with more names than the records
+    have fields.
     """
     files = records.select("uri").distinct().withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
     headers = files.mapInPandas(_headers, "uri string, header string").persist(StorageLevel.MEMORY_AND_DISK)
     layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
     rows, names = _named_records(records, headers, layouts, sep)
+    read = F.size("fields")
+    rows = rows.where(F.when(F.size("names") <= read, True).otherwise(F.raise_error(F.format_string(
+        "%s: the header has %d columns, but only %d fields of a record are read", "uri", F.size("names"), read))))
     out = _columns_by_name(rows, names, skip_malformed=False)
     return out.select(_file_of(F.col("uri")).alias(file_column), *names)
 
