@@ -13,7 +13,9 @@ from silverline.plans.tables import table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of words in three-word windows that occur twice or more in the text
-MAX_TEXTS_PER_HOST = 100  # a line in more different texts of one host is boilerplate
+MAX_TEXTS_PER_HOST = 100  # a line in more different texts of one host is boilerplate, however large the host
+MIN_TEXTS_PER_HOST = 30  # a line in no more different texts of one host never is
+MAX_HOST_PERCENT = 5  # between the two, a line in a larger share of the host's different texts is
 MIN_OWN_PERCENT = 50  # of a document's line characters that must remain once boilerplate is gone
 
 
@@ -75,23 +77,26 @@ def _without_lines(text: Column, common: Column) -> Column:
 def boilerplate(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFrame:
     """The lines of each text that its host repeats: ``host_key, text_key, line_chars, common_chars, common_lines``.
 
-    A line is common when more than ``max_texts`` different texts of the same ``source`` hold it. Exact copies of a
-    text count once. The text with the smallest doc_id keeps a common line, so the line's content isn't lost everywhere.
+    A line is common when more than ``max_texts`` different texts of the same ``source`` hold it, or more than
+    ``MIN_TEXTS_PER_HOST`` that are over ``MAX_HOST_PERCENT`` of the host's texts. Exact copies of a text count once. The text with the smallest doc_id keeps a common line, so the line's content isn't lost everywhere.
     Only texts with a common line to remove are returned; ``common_lines`` holds the hashes of those lines.
     """
-    lines = (docs.where("text IS NOT NULL")
-             .select("doc_id", _host_key().alias("host_key"), _text_key().alias("text_key"),
-                     F.explode(_normal_lines(F.col("text"))).alias("line"))
-             .select("host_key", "text_key", "doc_id", F.xxhash64("line").alias("line_key"), F.char_length("line").alias("chars"))
-             .groupBy("host_key", "text_key", "line_key").agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars")))
+    texts = docs.where(F.col("text").rlike(f"[^{BLANKS}]")).withColumns({"host_key": _host_key(), "text_key": _text_key()})
+    lines = (texts.select("doc_id", "host_key", "text_key", _normal_lines(F.col("text")).alias("own"))
+             .select("doc_id", "host_key", "text_key", F.explode("own").alias("line"),
+                     F.aggregate("own", F.lit(0).cast("long"), lambda total, line: total + F.char_length(line)).alias("line_chars"))
+             .select("host_key", "text_key", "doc_id", F.xxhash64("line").alias("line_key"), F.char_length("line").alias("chars"), "line_chars")
+             .groupBy("host_key", "text_key", "line_key")
+             .agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars"), F.max("line_chars").alias("line_chars")))
     lines = saved(lines, "host-lines")
+    hosts = texts.select("host_key", "text_key").distinct().groupBy("host_key").agg(F.count("*").alias("host_texts"))
     common = (lines.groupBy("host_key", "line_key")
               .agg(F.count("*").alias("texts"), F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
-              .where(F.col("texts") > max_texts))
-    touched = (lines.join(common, ["host_key", "line_key"]).where("text_key <> first_text")
-               .groupBy("host_key", "text_key").agg(F.sum("chars").alias("common_chars"), F.collect_list("line_key").alias("common_lines")))
-    totals = lines.groupBy("host_key", "text_key").agg(F.sum("chars").alias("line_chars"))
-    return totals.join(touched, ["host_key", "text_key"])
+              .where(F.col("texts") > min(MIN_TEXTS_PER_HOST, max_texts)).join(hosts, "host_key")
+              .where((F.col("texts") > max_texts) | (100 * F.col("texts") > MAX_HOST_PERCENT * F.col("host_texts"))))
+    return (lines.join(common, ["host_key", "line_key"]).where("text_key <> first_text")
+            .groupBy("host_key", "text_key").agg(F.max("line_chars").alias("line_chars"), F.sum("chars").alias("common_chars"),
+                                                 F.collect_list("line_key").alias("common_lines")))
 
 
 def _host_key() -> Column:

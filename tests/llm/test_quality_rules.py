@@ -58,5 +58,16 @@ def test_common_lines_leave_the_texts(spark):
     assert {r.doc_id: r.text for r in quality_rules.judge(docs).collect()} == expected | {501: None}
 
 
+def test_small_hosts_have_common_lines_too(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    banner = fresh(60)
+    rows = [(i, f"{banner}\n{fresh(10)}", "small", "") for i in range(60)]
+    rows += [(1000 + i, f"{fresh(60)}" + (f"\n{banner}" if i < 40 else ""), "large", "") for i in range(1000)]  # 4 % of that host
+    judged = quality_rules.judge(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == set(range(1, 60))
+    assert judged.where("doc_id >= 1000 AND common_line_chars > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
