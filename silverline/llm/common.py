@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,22 @@ def text_slices(texts: pa.ChunkedArray | pa.Array, max_bytes: int = 1 << 20) ->
         end = min(max(end, first + 1), n)
         yield first, end, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` (large strings) in one array, and the place there of each text's first word.
+
+    A last place, the number of words, ends the list.
+    """
+    parts = pc.ascii_split_whitespace(texts)
+    flat, offsets = parts.flatten(), parts.offsets.to_numpy()
+    real = pc.greater(pc.binary_length(flat), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return flat.filter(real), before[offsets - offsets[0]]
+
+
+def joined_words(words: pa.Array, at: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """Each text's words where ``kept``, joined by one space; ``words`` and ``at`` as ``split_words`` gives them."""
+    before = np.concatenate([[0], np.cumsum(kept)])
+    lists = pa.ListArray.from_arrays(before[at].astype(np.int32), words.filter(pa.array(kept)))
+    return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())

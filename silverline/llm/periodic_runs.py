@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverline.llm.common import text_slices
+from silverline.llm.common import joined_words, split_words, text_slices
 
 LEAST_PERIODS = 4
 LEAST_WORDS = 6
@@ -127,21 +126,12 @@ def find_runs(symbols: np.ndarray, least_periods: int = LEAST_PERIODS, least_wor
     return np.unique(np.stack([start, length, period], axis=1)[long], axis=0)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all ``texts`` in one array, and the place of each text's first word (and the end of the last)."""
-    parts = pc.ascii_split_whitespace(texts)
-    flat, offsets = parts.flatten(), parts.offsets.to_numpy()
-    real = pc.greater(pc.binary_length(flat), 0)
-    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    return flat.filter(real), before[offsets - offsets[0]]
-
-
 def _collapse(least_periods: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_string()).fill_null("")
             for first, end, _, _ in text_slices(texts):
-                words, at = _words(texts.slice(first, end - first))
+                words, at = split_words(texts.slice(first, end - first))
                 counts = np.diff(at)
                 ids = words.dictionary_encode()
                 # A symbol of its own ends each text, so that nothing runs on into the next one.
@@ -156,15 +146,12 @@ def _collapse(least_periods: int, least_words: int):
                 edges = np.zeros(len(words) + 1, np.int64)
                 np.add.at(edges, start + period, 1)
                 np.add.at(edges, start + length, -1)
-                kept = np.cumsum(edges[:-1]) == 0
-                kept_before = np.concatenate([[0], np.cumsum(kept)])
-                left = pa.ListArray.from_arrays(kept_before[at].astype(np.int32), words.filter(pa.array(kept)))
                 runs = pa.StructArray.from_arrays(
                     [pa.array(start - at[owner]), pa.array(length), pa.array(period)], ["start", "length", "period"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array(counts),
                      pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(counts) + 1)).astype(np.int32), runs),
-                     pc.binary_join(left, pa.scalar(" ", pa.large_string())).cast(pa.string())], ["doc_id", "n_words", "runs", "collapsed"])
+                     joined_words(words, at, np.cumsum(edges[:-1]) == 0)], ["doc_id", "n_words", "runs", "collapsed"])
     return run
 
 
@@ -179,7 +166,7 @@ def collapse_runs(docs: DataFrame, least_periods: int = LEAST_PERIODS, least_wor
 
     Words are whatever stands between ASCII blanks. A null, empty or blank text has no words and no stretches.
     Repeated rows are handled one by one; an empty table gives no rows; other columns are ignored. A text is
-    handled whole by one task, which takes some 200 bytes of memory a word.
+    handled whole by one task, which takes some 300 bytes of memory a word.
     """
     if least_periods < LEAST_PERIODS or least_words < LEAST_WORDS:
         raise ValueError(f"stretches of fewer than {LEAST_PERIODS} periods or {LEAST_WORDS} words are not found")

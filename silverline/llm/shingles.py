@@ -12,12 +12,12 @@ from silverline.llm.common import text_slices
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
-# Byte values after lower-casing A-Z; blanks become 0 and so add nothing to a word's hash.
-_FOLDED = np.arange(1, 257, dtype=np.uint64)
-_FOLDED[65:91] += np.uint64(32)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
-_FOLDED[_BLANK] = 0
+# Byte values as they are, and after lower-casing A-Z; blanks become 0 and so add nothing to a word's hash.
+EXACT = np.where(_BLANK, 0, np.arange(1, 257)).astype(np.uint64)
+_FOLDED = EXACT.copy()
+_FOLDED[65:91] += np.uint64(32)
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -40,8 +40,11 @@ def mixed(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a run of texts, and each text's position in that list of words."""
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, values: np.ndarray = _FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a run of texts, and each text's position in that list of words.
+
+    ``values`` says what each byte counts: ``EXACT``, or the same for upper and lower case A-Z.
+    """
     if len(raw) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     blank = _BLANK[raw]
@@ -53,7 +56,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     if len(starts) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     power, inverse = _powers_up_to(len(raw))
-    hashes = np.add.reduceat(_FOLDED[raw] * power, starts) * inverse[starts]
+    hashes = np.add.reduceat(values[raw] * power, starts) * inverse[starts]
     return mixed(hashes), np.searchsorted(starts, offsets)
 
 
