@@ -136,8 +136,9 @@ def without_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame
     if window < 4:
         raise ValueError("a window has at least 4 words")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
-    chosen = saved(docs.select("key", "text").mapInArrow(
-        _chosen_grams(window), "key long, gram long, around long, first int, last int, place int"), "window-grams")
+    # Computed twice rather than written: that costs less time than disk.
+    chosen = docs.select("key", "text").mapInArrow(
+        _chosen_grams(window), "key long, gram long, around long, first int, last int, place int")
     # Keys that repeat are written before they are joined, so that Spark can split the rows of a very frequent one.
     twice = saved(chosen.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     chosen = saved(chosen.join(twice, "gram"), "repeated-window-grams")
@@ -148,23 +149,28 @@ def without_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame
     columns = "".join(f", level_{x} array<long>" for x in lengths)
     kinds = saved(docs.join(kinds, "key").dropDuplicates(["key"]).select("text", "places").mapInArrow(
         _extended(window), f"gram long, around long, n long{columns}"), "window-levels")
-    for length, longer in zip(lengths, [*lengths[1:], None]):
-        level = f"level_{length}"
-        seen = kinds.select("gram", "around", "n", F.explode(F.array_distinct(F.filter(level, lambda w: w.isNotNull()))).alias("w"))
-        twice = saved(seen.groupBy("w").agg(F.sum("n").alias("n")).where("n > 1").select("w"), "repeated-windows")
+    # All windows in surroundings that occur twice repeat. The others are candidates, of which each level keeps fewer.
+    settled, candidates = kinds.where("n > 1"), kinds.where("n = 1")
+    for length, longer in zip(lengths, [*lengths[1:], window]):
+        part = F.explode(F.array_distinct(F.filter(f"level_{length}", lambda w: w.isNotNull()))).alias("w")
+        seen = candidates.select("gram", "around", part)
+        twice = saved(settled.select("n", part).unionByName(seen.select(F.lit(1).cast("long").alias("n"), "w"))
+                      .groupBy("w").agg(F.sum("n").alias("times"), F.min("n").alias("least"))
+                      .where("times > 1 AND least = 1").select("w"), "repeated-windows")
         seen = seen.join(twice, "w").groupBy("gram", "around").agg(F.collect_set("w").alias("repeated"))
         # A long window whose part doesn't repeat is left out of the next level.
-        kinds = saved(kinds.join(seen, ["gram", "around"]).withColumn(f"level_{longer or length}", F.zip_with(
-            f"level_{longer or length}", level, lambda w, part: F.when(F.array_contains("repeated", part), w)))
-            .drop("repeated", *([level] if longer else [])), "window-levels")
-        if kinds.isEmpty():
+        candidates = saved(candidates.join(seen, ["gram", "around"]).withColumn(f"level_{longer}", F.zip_with(
+            f"level_{longer}", f"level_{length}", lambda w, part: F.when(F.array_contains("repeated", part), w)))
+            .drop("repeated"), "window-candidates")
+        if candidates.isEmpty():
             break
 
-    found = F.filter(F.transform(f"level_{window}", lambda w, i: F.when(w.isNotNull(), i)), lambda i: i.isNotNull())
-    found = kinds.select("gram", "around", found.alias("at")).select(
-        "gram", "around", F.filter("at", lambda i: ~F.array_contains("at", i - 1)).alias("from"),
-        F.filter("at", lambda i: ~F.array_contains("at", i + 1)).alias("to"))
-    found = saved(found.select("gram", "around", F.arrays_zip("from", "to").alias("runs")), "repeated-window-runs")
+    at = F.filter(F.transform(f"level_{window}", lambda w, i: F.when(w.isNotNull(), i)), lambda i: i.isNotNull())
+    found = candidates.select("gram", "around", at.alias("at")).select("gram", "around", F.arrays_zip(
+        F.filter("at", lambda i: ~F.array_contains("at", i - 1)).alias("from"),
+        F.filter("at", lambda i: ~F.array_contains("at", i + 1)).alias("to")).alias("runs"))
+    everywhere = F.array(F.struct(F.lit(0).alias("from"), (F.size(f"level_{window}") - 1).alias("to"))).alias("runs")
+    found = saved(found.unionByName(settled.select("gram", "around", everywhere)), "repeated-window-runs")
     ranges = (chosen.join(found, ["gram", "around"]).select("key", F.explode(F.transform("runs", lambda r: F.struct(
         (F.col("first") + r["from"]).alias("from"), (F.col("first") + r["to"]).alias("to")))).alias("range"))
         .groupBy("key").agg(F.collect_set("range").alias("ranges")))
