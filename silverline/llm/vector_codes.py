@@ -26,7 +26,7 @@ PARTS = 16
 ENTRIES = 64
 ROUNDS = 2
 SCALE = 256
-LISTED = 8  # entries that a part lists at first
+LISTED = 4  # entries that a part lists at first
 _ENOUGH = 0.99  # share of parts that a shorter list must serve
 _STATE = "vec_id long, label string, points binary, code binary, listed binary, bounds binary, error long"
 
@@ -219,10 +219,11 @@ def compress_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTR
 
     if len(start):
         state = saved(valid.mapInArrow(_first_codes(books), _STATE), "vector-codes")
-        for _ in range(rounds):
+        for left in reversed(range(rounds)):
             before, books = books, _recentred(state, books)
             moved = np.sqrt(_apart(books, before)) * (1 + 1e-9)
-            state = saved(state.mapInArrow(_next_codes(books, moved), _STATE), "vector-codes")
+            state = state.mapInArrow(_next_codes(books, moved), _STATE)
+            state = saved(state if left else state.select("vec_id", "label", "code", "error"), "vector-codes")
     else:
         state = valid.sparkSession.createDataFrame([], _STATE)
 
