@@ -16,6 +16,8 @@ from silverline.plans.tables import table
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 NEARBY = 40  # code points before a span in which context words count
+_CHUNK = 1000  # code points of a text that are looked up together
+_BLOCK = 256  # list entries that are added up together
 THRESHOLD = 0.5
 
 # Java patterns. Possessive quantifiers and the starting points (?<!...)|\G keep long runs of digits or letters linear;
@@ -94,33 +96,57 @@ ADDED: list[tuple[str, str, Callable[[Column], Column] | None, float, float]] =
 _KEY_PREFIX = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$"
 
 
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of a list of whole numbers, what ``add`` makes of 0 and all those before it.
+
+    Lists grow by copying, so that one long list would take time with the square of its length; blocks keep copies short.
+    """
+    def inside(block: Column, first: Column) -> Column:
+        start = F.struct(first.alias("total"), F.lit(None).cast("array<int>").alias("out"))
+        step = lambda s, v: F.struct(add(s["total"], v).alias("total"), F.coalesce(F.concat(s["out"], F.array(s["total"])), F.array(s["total"])).alias("out"))
+        return F.coalesce(F.aggregate(block, start, step, lambda s: s["out"]), F.array().cast("array<int>"))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), add))
+        return F.flatten(F.zip_with(blocks, inside(totals, F.lit(0)), inside))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK))
+    return let(values, lambda v: let(F.transform(starts, lambda at: F.slice(v, at, _BLOCK)), joined))
+
+
+def _chunks(text: Column) -> Column:
+    """The text in pieces, because finding a place in a text takes as long as the text before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+
+
+def _stretch(chunks: Column, begin: Column, end: Column) -> Column:
+    """The text from ``begin`` up to ``end``."""
+    first = F.floor(begin / _CHUNK).cast("int")
+    several = F.slice(chunks, first + 1, F.floor(end / _CHUNK).cast("int") - first + 1)
+    return F.substr(F.array_join(several, ""), begin - first * _CHUNK + 1, end - begin)
+
+
 def _found(text: Column, kind: str, pattern: str, valid, alone: float, near: float) -> Column:
     """The spans of one kind. The parts between matches give the positions, so each text is scanned whole."""
     def spans(parts: Column) -> Column:
         hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         pairs = F.arrays_zip(F.slice(parts, F.lit(1), F.size(parts) - 1).alias("gap"), hits.alias("hit"))
-        start = F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<hit:string,start:int,end:int>>").alias("out"))
-
-        def place(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.char_length(pair["gap"])
-            end = begin + F.char_length(pair["hit"])
-            this = F.array(F.struct(pair["hit"].alias("hit"), begin.alias("start"), end.alias("end")))
-            return F.struct(end.alias("at"), F.coalesce(F.concat(state["out"], this), this).alias("out"))
-
-        placed = F.aggregate(pairs, start, place, lambda state: state["out"])
+        steps = F.transform(pairs, lambda p: F.char_length(p["gap"]) + F.char_length(p["hit"]))
+        placed = F.zip_with(pairs, _running(steps, lambda a, b: a + b), lambda p, at: let(at + F.char_length(p["gap"]), lambda begin: F.struct(
+            p["hit"].alias("hit"), begin.alias("start"), (begin + F.char_length(p["hit"])).alias("end"))))
         checked = F.filter(placed, lambda s: valid(s["hit"])) if valid else placed
+        found = lambda score: F.transform(checked, lambda s: F.struct(
+            F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score(s).alias("score")))
+        if alone == near:
+            return found(lambda s: F.lit(alone))
 
-        def score(s: Column) -> Column:
-            if alone == near:
-                return F.lit(alone)
-            begin = F.greatest(s["start"] - NEARBY, F.lit(0))
-            hinted = F.substr(text, begin + 1, s["start"] - begin).rlike(CONTEXT[kind])
+        def score(chunks: Column, s: Column) -> Column:
+            hinted = _stretch(chunks, F.greatest(s["start"] - NEARBY, F.lit(0)), s["start"]).rlike(CONTEXT[kind])
             if kind == "secret":
                 hinted = hinted | s["hit"].rlike(_KEY_PREFIX)
             return F.when(hinted, near).otherwise(alone)
 
-        return F.transform(checked, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                                                       score(s).alias("score")))
+        return let(_chunks(text), lambda chunks: found(lambda s: score(chunks, s)))
 
     none = F.array().cast(SPANS)
     return let(F.split(text, pattern, -1), lambda parts: F.when(F.size(parts) > 1, spans(parts)).otherwise(none))
@@ -143,7 +169,10 @@ def _listed(spans: Column) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``found``, the spans of ``text``, for every row. Other columns are ignored."""
+    """``doc_id`` and ``found``, the spans of ``text``, for every row.
+
+    A null or empty text has no spans. Repeated rows get equal ones; an empty table gives no rows. Other columns are ignored.
+    """
     return docs.select("doc_id", personal_spans(F.col("text")).alias("found"))
 
 
@@ -152,22 +181,23 @@ def redacted(text: Column) -> Column:
     def merged(spans: Column) -> Column:
         ranked = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-        def add(out: Column, s: Column) -> Column:
-            last = F.element_at(out, -1)
-            joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-            return F.when((F.size(out) > 0) & (F.get(out, F.size(out) - 1)["end"] > s["start"]),
-                          F.concat(F.slice(out, F.lit(1), F.greatest(F.size(out) - 1, F.lit(0))), F.array(joined))) \
-                .otherwise(F.concat(out, F.array(s)))
+        def joined(ranked: Column) -> Column:
+            reached = _running(F.transform(ranked, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+            heads = F.filter(F.zip_with(ranked, reached, lambda s, before: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), before.alias("before"))),
+                             lambda s: s["start"] >= s["before"])
+            last = F.array_max(F.transform(ranked, lambda s: s["end"]))
+            return let(heads, lambda h: F.transform(h, lambda s, i: F.struct(
+                s["start"].alias("start"), F.coalesce(F.get(h, i + 1)["before"], last).alias("end"), s["kind"].alias("kind"))))
 
-        return F.aggregate(ranked, F.array().cast("array<struct<start:int,end:int,kind:string>>"), add)
+        return let(ranked, joined)
 
-    def rebuilt(spans: Column) -> Column:
+    def rebuilt(chunks: Column, spans: Column) -> Column:
         before = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
-        pieces = F.transform(spans, lambda s, i: F.concat(
-            F.substr(text, before(i) + 1, s["start"] - before(i)), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+        pieces = F.transform(spans, lambda s, i: F.concat(_stretch(chunks, before(i), s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
         return F.concat(F.array_join(pieces, ""), F.substr(text, F.get(spans, F.size(spans) - 1)["end"] + 1))
 
-    return let(personal_spans(text), lambda found: F.when(F.size(found) > 0, let(merged(found), rebuilt)).otherwise(text))
+    return let(personal_spans(text), lambda found: F.when(F.size(found) > 0, let(
+        _chunks(text), lambda chunks: let(merged(found), lambda spans: rebuilt(chunks, spans)))).otherwise(text))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
