@@ -120,7 +120,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(_alike(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
+            .where(_alike(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     crowded = hubs.select("value")
     wanted = listed.join(crowded, "value", "left_semi").select(F.col("rep").alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Merging suits any number of documents. A row of its own for each text keeps the links of all texts of one doc_id.
+    sets = saved(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
                  .mapInArrow(_full_sets(width), "rep long, shingles array<long>"), "shingle-sets")
     links = saved(_confirmed(stars, sets, percent), "star-links")
     groups = saved(connected_components(links), "star-components")

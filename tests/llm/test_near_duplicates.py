@@ -63,3 +63,20 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f"), (None, "a b c d e f")]
     found = sorted(near_duplicate_groups(spark.createDataFrame(rows, schema)).collect(), key=str)
     assert [(r.doc_id, r.component_id, r.kept) for r in found] == [(7, 7, True), (7, 7, True), (9, 7, False), (None, None, True)]
+
+
+def test_texts_that_share_a_doc_id_keep_their_links(spark):
+    rng = random.Random(4)
+    fresh = lambda: [f"w{rng.randrange(500)}" for _ in range(80)]
+    one, other = fresh(), fresh()
+    edited = lambda words, i: " ".join(words[:i] + ["#"] + words[i + 1:])
+    rows = [(5, " ".join(one)), (5, " ".join(other)), (7, edited(other, 40)), (8, edited(one, 3)), (9, " ".join(fresh()))]
+    for order in (rows, rows[::-1]):
+        found = near_duplicate_groups(spark.createDataFrame(order, "doc_id long, text string")).collect()
+        assert {(r.doc_id, r.component_id) for r in found} == {(5, 5), (7, 5), (8, 5), (9, 9)}
+
+
+def test_very_long_text_and_its_copy(spark):
+    text = " ".join(f"w{i * i % 99_991}" for i in range(150_000))
+    found = near_duplicate_groups(spark.createDataFrame([(1, text), (2, text + " more"), (3, text[:9000])], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 3)}
