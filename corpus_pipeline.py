@@ -2,6 +2,11 @@
 
 Each stage takes all documents that the one before it kept. ``run`` writes every stage's rows as Parquet to shared
 storage and reads them back, so a failed run loses one stage at most.
+
+Documents need ``doc_id``, ``text``, ``source`` and ``lang``; any other column passes through. Where there is a column
+``n_chars``, it follows the text. A null or blank text is too short to be kept, so the later stages see none. Of repeated
+rows all stay or go together: they share a doc_id, and one document of a group of copies is kept by its doc_id. A document
+without a doc_id is nobody's copy. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,7 +22,9 @@ from silverline.plans.tables import table
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` brought up to date with ``text``."""
+    """``docs`` with ``n_chars``, if it has that column, brought up to date with ``text``."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -44,7 +51,19 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode texts as token ids; a very long document has several parts."""
+    """Encode texts as token ids; a very long document has several parts.
+
+    The columns ``part`` and ``ids`` take the place of ``text``. A document's own columns of these names get ``doc_`` before
+    their name.
+    """
+    taken = {"part", "ids", *docs.columns}
+    for name in docs.columns:
+        if name.lower() in ("part", "ids"):
+            own = f"doc_{name}"
+            while own in taken:
+                own = f"doc_{own}"
+            taken.add(own)
+            docs = docs.withColumnRenamed(name, own)
     encoded = piece_encoding.encode(docs, piece_encoding.read_model())
     return encoded.select("row.*", "part", "ids")
 
