@@ -112,9 +112,27 @@ def _maybe_alike(a: Column, b: Column, percent: int) -> Column:
         .otherwise(shared >= _sure_overlap(percent))
 
 
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sketches don't rule out that they are alike."""
+    sketch_of = lambda name: classes.select(F.col("rep").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    return (pairs.join(sketch_of("b"), "b").join(sketch_of("a"), "a")
+            .where(_maybe_alike(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b"))
+
+
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that two bytes of each shingle don't tell apart well enough; most pairs below the threshold go.
+
+    A shingle of one set whose two bytes are in none of the other's is surely not there, which bounds the overlap.
+    """
+    brief = F.array_distinct(F.transform("shingles", lambda x: (x.bitwiseAND(0xFFFF) - 0x8000).cast("short")))
+    of = lambda name: sets.select(F.col("rep").alias(name), F.size("shingles").alias(f"n_{name}"), brief.alias(f"brief_{name}"))
+    most = F.least(F.col("n_a") - F.size(F.array_except("brief_a", "brief_b")), F.col("n_b") - F.size(F.array_except("brief_b", "brief_a")))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(_alike(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough. Only the sets that occur in a pair are moved."""
-    pairs = saved(pairs, "candidate-pairs")
+    pairs = saved(pairs.select("a", "b").distinct(), "candidate-pairs")
     sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "rep", "left_semi")
     left = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("of_b"))
@@ -160,19 +178,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
              .where((F.col("rep") != F.col("hub"))
                     & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
              .select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
-    sketch_of = lambda name: classes.select(F.col("rep").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    stars = (stars.join(sketch_of("b"), "b").join(sketch_of("a"), "a")
-             .where(_maybe_alike(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b"))
 
     crowded = hubs.select("value")
     wanted = listed.join(crowded, "value", "left_semi").select(F.col("rep").alias("doc_id")).distinct()
-    # Merging suits any number of documents. A row of its own for each text keeps the links of all texts of one doc_id.
-    sets = saved(docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    # A row of its own for each text keeps the links of all texts of one doc_id.
+    sets = saved(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
                  .mapInArrow(_full_sets(width), "rep long, shingles array<long>"), "shingle-sets")
-    links = saved(_confirmed(stars, sets, percent), "star-links")
+    links = saved(_confirmed(_likely(stars, classes, percent), sets, percent), "star-links")
     groups = saved(connected_components(links), "star-components")
 
-    links = links.unionByName(_confirmed(_across(listed, groups, sets, percent), sets, percent))
+    across = _likely(_across(listed, groups, sets, percent), classes, percent)
+    links = links.unionByName(_confirmed(_close(across, sets, percent), sets, percent))
     groups = connected_components(links)
 
     named = (classes.select("n", "set_a", "set_b", "rep")
