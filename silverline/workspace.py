@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -68,6 +69,22 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def move_to_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` in one step; False, with nothing changed, when something is there already."""
+    jvm = spark._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration()) \
+        if old.toUri().getScheme() else jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(old, new, no_options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
+
+
 def scratch_database_url(spark: SparkSession) -> str:
     """A JDBC URL for an embedded in-memory Derby database that lives inside this JVM.
 
