@@ -8,6 +8,7 @@ period from ``source_file`` and never from the pickup time, so late rows stay wi
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from silverline.functions.numeric import is_present, member_of, nan_to_null, positive
+from silverline.operators.columns import ColumnCollisionError
 from silverline.operators.dedup import exact_repeats
 from silverline.operators.median import upper_median
 from silverline.operators.quality import expect_none
@@ -29,7 +31,7 @@ from silverline.operators.ranking import top_n
 from silverline.operators.typing import accepted_rows, rejected_rows, type_text_columns
 from silverline.plans.tables import table
 from silverline.sinks.files import write_new_parquet, write_partitioned
-from silverline.sinks.jdbc import write_table
+from silverline.sinks.jdbc import load_once, write_table
 from silverline.workspace import new_work_dir, path_exists, scratch_database_url
 
 log = logging.getLogger(__name__)
@@ -150,6 +152,20 @@ def check_no_zero_passengers(df: DataFrame) -> None:
     expect_none(df.select("passenger_count"), {"zero_passenger": zero_passenger(df)})
 
 
+def as_trip_columns(df: DataFrame) -> DataFrame:
+    """The columns of a trip file by name, whatever its case, in their declared types; those that the file lacks are NULL.
+
+    Further columns follow under lower-case names, so that files which spell one differently still share it.
+    """
+    actual = {c.lower(): c for c in df.columns}
+    if len(actual) < len(df.columns):
+        raise ColumnCollisionError(f"columns differ in case only: {sorted(df.columns)}")
+    declared = [(F.col(f"`{actual[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in actual else F.lit(None).cast(f.dataType))
+                .alias(f.name) for f in TRIP_FILE_SCHEMA]
+    known = {f.name.lower() for f in TRIP_FILE_SCHEMA}
+    return df.select(*declared, *(F.col(f"`{c}`").alias(name) for name, c in actual.items() if name not in known))
+
+
 def clean_period(
     spark: SparkSession,
     bronze_file: str,
@@ -158,35 +174,57 @@ def clean_period(
     jdbc_url: str,
     jdbc_table: str,
     jdbc_properties: dict[str, str] | None = None,
+    run_id: str | None = None,
 ) -> int:
     """Clean one landed period file and publish it to silver and the database.
 
-    ``source_file`` is the period's file name; it becomes a column of every row.  The job logs and returns the
-    number of zero-passenger rows seen before filtering, keeps positive passenger counts and fails before any
-    write if a zero-passenger row remains.  It then replaces that period's object in ``silver_dir`` (the
-    folder ``source_file=<name>``, even when no row is left, so no other period is touched) and
-    appends the rows to ``jdbc_table``.  The cleaned rows are computed once and feed both writes.  A period that has no
-    file has no rows.
+    ``source_file`` is the period's file name; it becomes a column of every row.  Columns take their declared types, whatever
+    those of this month's file.  The job logs and returns the number of zero-passenger rows seen before filtering, keeps
+    positive passenger counts and fails before any write if a zero-passenger row remains.  It then replaces that period's
+    object in ``silver_dir`` (the folder ``source_file=<name>``, even when no row is left, so no other period is touched) and
+    appends the stored rows to ``jdbc_table``, all at once.  Given a ``run_id``, repeating that run appends nothing more.  A
+    period that has no file has no rows.
     """
     landed = path_exists(spark, bronze_file)
     bronze = spark.read.parquet(bronze_file) if landed else spark.createDataFrame([], TRIP_FILE_SCHEMA)
-    bronze = bronze.withColumn("source_file", F.lit(source_file))
-    bronze = bronze.select("source_file", *[c for c in bronze.columns if c != "source_file"])
+    bronze = as_trip_columns(bronze)
     zeros = bronze.agg(F.count_if(zero_passenger(bronze)).alias("z")).first()["z"]
     log.info("%s: %d zero-passenger rows before filtering", bronze_file, zeros)
-    cleaned = keep_positive_passengers(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check_no_zero_passengers(cleaned)
-        _replace_period(cleaned, silver_dir, source_file)
-        write_table(cleaned, jdbc_url, jdbc_table, mode="append", properties=jdbc_properties)
-    finally:
-        cleaned.unpersist()
+    cleaned = keep_positive_passengers(bronze)
+    check_no_zero_passengers(cleaned)
+    _replace_period(cleaned, silver_dir, source_file)
+    load_period(spark, silver_dir, source_file, jdbc_url, jdbc_table, run_id or uuid.uuid4().hex, jdbc_properties)
     return int(zeros)
 
 
+def _period_folder(silver_dir: str, source_file: str) -> str:
+    return f"{silver_dir.rstrip('/')}/source_file={source_file}"
+
+
+def load_period(
+    spark: SparkSession,
+    silver_dir: str,
+    source_file: str,
+    jdbc_url: str,
+    jdbc_table: str,
+    run_id: str,
+    jdbc_properties: dict[str, str] | None = None,
+) -> bool:
+    """Append one period of silver to ``jdbc_table`` as the run ``run_id``; False if that run has been loaded before."""
+    stored = spark.read.parquet(_period_folder(silver_dir, source_file))
+    check_no_zero_passengers(stored)
+    return load_once(stored.select(F.lit(source_file).alias("source_file"), "*"), jdbc_url, jdbc_table, run_id, jdbc_properties)
+
+
 def _replace_period(cleaned: DataFrame, silver_dir: str, source_file: str) -> None:
-    """Put the rows of one period in place of what its silver folder holds."""
-    cleaned.drop("source_file").write.mode("overwrite").parquet(f"{silver_dir.rstrip('/')}/source_file={source_file}")
+    """Put the rows of one period in place of what its silver folder holds.
+
+    Spark writes them elsewhere first and swaps the folders in the end, so a failed write leaves the old rows there.
+    """
+    if cleaned.isEmpty():
+        cleaned.limit(0).write.mode("overwrite").parquet(_period_folder(silver_dir, source_file))
+    else:
+        write_partitioned(cleaned.withColumn("source_file", F.lit(source_file)), silver_dir, ["source_file"], mode="overwrite")
 
 
 def backfill_silver(
@@ -208,7 +246,7 @@ def backfill_silver(
     periods = {r["source_file"]: r["n"] for r in kept.where("source_file IS NOT NULL").collect()}
     write_partitioned(cleaned, silver_dir, ["source_file"], mode="overwrite")
     for emptied in sorted(p for p, n in periods.items() if n == 0):
-        _replace_period(cleaned.limit(0), silver_dir, emptied)
+        _replace_period(cleaned.drop("source_file").limit(0), silver_dir, emptied)
     silver = read_trip_silver(bronze.sparkSession, silver_dir).where(F.col("source_file").isin(sorted(periods)))
     types = [r["t"] for r in silver.select(period_type().alias("t")).distinct().where("t IS NOT NULL").collect()]
     for t in sorted(types):
@@ -225,9 +263,13 @@ def clean_mixed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return keep_positive_passengers(landed)
 
 
-def read_trip_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """Silver trips with ``source_file`` recovered from the period folders."""
-    return spark.read.schema(SILVER_TRIP_SCHEMA).parquet(silver_dir).select(*SILVER_TRIP_SCHEMA.fieldNames())
+def read_trip_silver(spark: SparkSession, silver_dir: str, more: StructType | None = None) -> DataFrame:
+    """Silver trips with ``source_file`` recovered from the period folders.
+
+    ``more`` names further columns that some periods hold; they are NULL in the others.
+    """
+    schema = StructType([*SILVER_TRIP_SCHEMA.fields, *(more.fields if more else [])])
+    return spark.read.schema(schema).parquet(silver_dir).select(*schema.fieldNames())
 
 
 def trip_silver_backfill(

@@ -265,56 +265,60 @@ def read_object(spark: SparkSession, bucket: str, key: str, csv_options: dict[st
     raise ValueError(f"cannot tell the format of object {key!r} from its extension")
 
 
-def _footer_signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _row_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
 
     for pdf in batches:
-        sigs = []
-        for p in pdf["path"]:
-            filesystem, inner = filesystem_for(p)
-            with filesystem.open_input_file(inner) as f:
-                schema = pq.read_schema(f)
-            sigs.append(";".join(f"{fld.name}:{fld.type}" for fld in schema))
-        yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
+        groups = []
+        for path in pdf["path"]:
+            filesystem, inner = filesystem_for(path)
+            with filesystem.open_input_file(inner) as file:
+                groups.extend((path, i) for i in range(pq.ParquetFile(file).num_row_groups))
+        yield pd.DataFrame(groups, columns=["path", "part"])
+
+
+def _reconciled(target: StructType):
+    """Read row groups and cast each column, found by name in any case, to its type in ``target``."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    types = {f.name: to_arrow_type(f.dataType) for f in target.fields}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            for path, part in zip(*(c.to_pylist() for c in batch.columns)):
+                filesystem, inner = filesystem_for(path)
+                with filesystem.open_input_file(inner) as file:
+                    parquet = pq.ParquetFile(file)
+                    actual = {n.lower(): n for n in parquet.schema_arrow.names}
+                    wanted = [actual[n.lower()] for n in types if n.lower() in actual]
+                    for rows in parquet.iter_batches(row_groups=[part], columns=wanted):
+                        columns = []
+                        for name, kind in types.items():
+                            if name.lower() not in actual:
+                                columns.append(pa.nulls(rows.num_rows, kind))
+                                continue
+                            values = rows.column(actual[name.lower()])
+                            if pa.types.is_floating(values.type) and pa.types.is_integer(kind):
+                                values = pc.trunc(pc.if_else(pc.is_finite(values), values, None))
+                            columns.append(values.cast(kind, safe=not pa.types.is_floating(kind)))
+                        yield pa.RecordBatch.from_arrays([*columns, pa.array([path] * rows.num_rows, pa.string())], [*types, "__path"])
+    return read
 
 
 def read_parquet_reconciled(
     spark: SparkSession, prefix: str, target: StructType, file_column: str | None = "source_file"
 ) -> DataFrame:
-    """Read Parquet files whose column types differ between files (say bigint in some, double in others).
+    """Read Parquet files whose column types differ between files (say bigint in some, double in others) as ``target``.
 
-    Footers are read on the executors and files are grouped by their stored schema; each group is scanned
-    with its own schema, cast by name to ``target`` and the groups are unioned.  No file is skipped.
+    Columns are found by name in any case and are NULL where a file lacks them; fractions and NaN have no place in a
+    whole-number column, which cuts off the first and makes the second NULL.  One Spark scan takes all files to have the
+    same types, so tasks read these row group by row group.  Neither paths nor footers come to Spark's driver.
     """
-    footers = (
-        list_files(spark, prefix, glob="*.parquet")
-        .mapInPandas(_footer_signatures, "path string, signature string")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        distinct = [r["signature"] for r in footers.select("signature").distinct().collect()]
-        if len(distinct) == 1:
-            groups = [{"signature": distinct[0], "paths": None}]
-        else:
-            groups = footers.groupBy("signature").agg(F.collect_list("path").alias("paths")).collect()
-    finally:
-        footers.unpersist()
-    frames = []
-    for g in groups:
-        if g["paths"] is None:
-            df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(prefix)
-        else:
-            df = spark.read.parquet(*[escape_glob(p) for p in sorted(g["paths"])])
-        cols = [
-            (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in target.fields
-        ]
-        if file_column:
-            cols.insert(0, decoded_file_name(F.col("_metadata.file_name")).alias(file_column))
-        frames.append(df.select(*cols))
-    if not frames:
-        raise FileNotFoundError(f"no files under {prefix}")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    groups = list_files(spark, prefix, glob="*.parquet").select("path").mapInPandas(_row_groups, "path string, part int")
+    rows = groups.repartition("path", "part").mapInArrow(_reconciled(target), StructType([*target.fields, StructField("__path", StringType())]))
+    named = [F.regexp_extract("__path", "[^/]*$", 0).alias(file_column)] if file_column else []
+    return rows.select(*named, *target.fieldNames())

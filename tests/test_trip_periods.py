@@ -50,9 +50,42 @@ class Response(io.BytesIO):
 def test_cut_off_and_foreign_files_never_pass(monkeypatch, tmp_path):
     monkeypatch.setattr(landing.urllib.request, "urlopen", lambda url, timeout: Response(b"x" * (10 if "short" in url else 1000)))
     with pytest.raises(OSError, match="10 of 1000"):
-        landing._store("http://short.example/a.csv", f"{tmp_path}/a.csv", 1, True)
+        landing._store("http://short.example/a.csv", f"{tmp_path}/a.csv", 1, "known")
     assert not list(tmp_path.iterdir())
-    assert landing._store("http://one.example/a.csv", f"{tmp_path}/a.csv", 1, True) == 1000
-    assert landing._store("http://one.example/a.csv", f"{tmp_path}/a.csv", 1, True) == 1000
+    assert landing._store("http://one.example/a.csv", f"{tmp_path}/a.csv", 1, "known") == (1000, "fetched")
+    assert landing._store("http://one.example/a.csv", f"{tmp_path}/a.csv", 1, "known") == (1000, "kept")
     with pytest.raises(FileExistsError):
-        landing._store("http://two.example/a.csv", f"{tmp_path}/a.csv", 1, True)
+        landing._store("http://two.example/a.csv", f"{tmp_path}/a.csv", 1, "known")
+
+
+def test_a_file_landed_by_another_tool_counts_when_it_is_whole(monkeypatch, tmp_path):
+    monkeypatch.setattr(landing.urllib.request, "urlopen", lambda url, timeout: Response(b"x" * 1000))
+    (tmp_path / "a.csv").write_bytes(b"y" * 1000)
+    (tmp_path / "b.csv").write_bytes(b"y" * 999)
+    assert landing._store("http://one.example/a.csv", f"{tmp_path}/a.csv", 1, "known") == (1000, "kept")
+    assert landing._store("http://one.example/b.csv", f"{tmp_path}/b.csv", 1, "known") == (1000, "replaced")
+    assert (tmp_path / "a.csv").read_bytes() == b"y" * 1000
+
+
+def test_months_of_other_types_and_columns_are_read_together(spark, tmp_path):
+    url, silver = scratch_database_url(spark).replace(";create", "_layouts;create"), f"{tmp_path}/silver"
+    old = spark.createDataFrame([(1, 2, 3.0), (2, 0, 1.0)], "VendorID int, PASSENGER_COUNT bigint, trip_distance double")
+    new = spark.createDataFrame([(1.0, 2.5, 1.25), (None, float("nan"), 1.25)], "VendorID double, passenger_count double, Airport_fee double")
+    for name, month in (("yellow_tripdata_2020-01.parquet", old), ("yellow_tripdata_2021-01.parquet", new)):
+        month.write.parquet(f"{tmp_path}/{name}")
+        trips.clean_period(spark, f"{tmp_path}/{name}", name, silver, url, "silver.yellow_cab_data")
+    expected = [("yellow_tripdata_2020-01.parquet", 1, 2.0, None), ("yellow_tripdata_2021-01.parquet", 1, 2.5, 1.25)]
+    columns = ["source_file", "VendorID", "passenger_count", "airport_fee"]
+    more = trips.StructType([trips.StructField("airport_fee", trips.DoubleType())])
+    for rows in (trips.read_trip_silver(spark, silver, more), read_table(spark, url, "silver.yellow_cab_data")):
+        assert sorted(tuple(r) for r in rows.select(columns).collect()) == expected
+
+
+def test_a_failed_write_leaves_the_old_period(spark, tmp_path):
+    name, silver = "yellow_tripdata_2021-03.parquet", f"{tmp_path}/silver"
+    rows = period(spark, name, [1, 2]).drop("source_file")
+    trips._replace_period(rows, silver, name)
+    broken = rows.withColumn("extra", F.when(F.col("passenger_count") < 2, 1.0).otherwise(F.raise_error(F.lit("stopped midway")).cast("double")))
+    with pytest.raises(Exception, match="stopped midway"):
+        trips._replace_period(broken, silver, name)
+    assert trips.read_trip_silver(spark, silver).count() == 2
