@@ -34,7 +34,7 @@ def with_category(
     """Add ``out`` = category of the label equal to ``value`` (exact match), else ``default``.
 
     ``resolved`` must hold one row per label (see :func:`resolve_last_wins`), so the left join never
-    multiplies rows.  It is broadcast after a size check.
+    multiplies rows.
     """
     key = "__lookup_label"
     lk = resolved.select(F.col(label).alias(key), F.col(category).alias(out))

@@ -15,8 +15,9 @@ The sliced counts are checkpointed into ``spark.checkpoint.dir`` once, which als
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from silverline.functions.numeric import is_floating, is_present, nan_to_null
 from silverline.workspace import shared_root
@@ -65,20 +66,17 @@ def column_upper_medians(df: DataFrame, columns: list[str]) -> DataFrame:
 
     The columns are unpivoted into ``(column, value)`` pairs so that one aggregation serves them all.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), (nan_to_null(c) if is_floating(df, c) else F.col(c)).cast("double").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.column", "kv.value")
+    # Whole numbers are carried beside their doubles, which would round those above 2**53 but keep their order.
+    def entry(c: str) -> Column:
+        present = nan_to_null(c) if is_floating(df, c) else F.col(c)
+        whole = present.cast("bigint") if isinstance(df.schema[c].dataType, IntegralType) else F.lit(None).cast("bigint")
+        value = F.when(present.isNotNull(), F.struct(present.cast("double").alias("number"), whole.alias("whole")))
+        return F.struct(F.lit(c).alias("column"), value.alias("value"))
+
+    long = df.select(F.explode(F.array(*map(entry, columns))).alias("kv")).select("kv.column", "kv.value")
     med = upper_median(long, "value", by=["column"], out="median")
-    return med.agg(
-        *[F.max(F.when(F.col("column") == c, F.col("median"))).cast(df.schema[c].dataType).alias(c) for c in columns]
-    )
+    part = lambda c: "median.whole" if isinstance(df.schema[c].dataType, IntegralType) else "median.number"
+    return med.agg(*[F.max(F.when(F.col("column") == c, F.col(part(c)))).cast(df.schema[c].dataType).alias(c) for c in columns])
 
 
 def impute_with(df: DataFrame, fills: DataFrame, columns: list[str]) -> DataFrame:

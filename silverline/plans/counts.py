@@ -80,7 +80,8 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_to_bronze(
-    spark: SparkSession, raw_prefix: str, bronze_dir: str, date_column: str = "date", quarantine_dir: str | None = None
+    spark: SparkSession, raw_prefix: str, bronze_dir: str, date_column: str = "date", quarantine_dir: str | None = None,
+    multi_line: bool = False,
 ) -> None:
     """Read every CSV file under ``raw_prefix`` by its own header and append it to bronze in one write.
 
@@ -89,11 +90,12 @@ def land_raw_to_bronze(
     global sort.
 
     Records whose number of fields isn't their header's go to ``quarantine_dir`` as ``source_file, field_count,
-    fields``; without that folder they stop the job before anything is lost.
+    fields``; without that folder they stop the job before anything is lost.  ``multi_line`` keeps line breaks inside quoted
+    text, at the price of reading each file in one task.
     """
     if quarantine_dir:
-        append_parquet(malformed_csv_records(spark, raw_prefix), quarantine_dir)
-    raw = read_csv_by_header(spark, raw_prefix, types={"count": "int"}, skip_malformed=bool(quarantine_dir))
+        append_parquet(malformed_csv_records(spark, raw_prefix, multi_line=multi_line), quarantine_dir)
+    raw = read_csv_by_header(spark, raw_prefix, types={"count": "int"}, skip_malformed=bool(quarantine_dir), multi_line=multi_line)
     bronze = to_bronze(raw, date_column)
     actual = next((c for c in bronze.columns if c.lower() == date_column.lower()), date_column)
     append_parquet(bronze.sortWithinPartitions("source_file", F.col(f"`{actual}`").asc_nulls_first()), bronze_dir)

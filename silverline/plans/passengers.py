@@ -87,7 +87,7 @@ def passenger_survival_by_class(spark: SparkSession, tables_dir: str) -> DataFra
 
 def read_passenger_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Passenger CSV files under ``prefix`` with column types inferred from the values of each header group."""
-    return read_csv_by_header(spark, prefix, infer=True, file_column="source_file")
+    return read_csv_by_header(spark, prefix, infer=True, file_column="source_file", multi_line=True)
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -12,11 +12,12 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from silverline.operators.columns import ColumnCollisionError
+
 _GLOB_CHARS = "\\[]{}*?"
 # Stands in, while parsing, for a quoted empty field ("") so that it stays an empty text, apart from an
 # unquoted empty field, which is missing (NULL).
@@ -112,7 +113,10 @@ def _placed(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _named_records(rows: DataFrame, headers: DataFrame, layouts: list[str], sep: str) -> tuple[DataFrame, list[str]]:
-    """Give each record the column names of its own file's header, count its fields, and leave out the headers."""
+    """Give each record the column names of its own file's header in lower case, count its fields, and leave out the headers.
+
+    Also returns every column once, as the first header with it spells it.
+    """
     split = {h: _split_header(h, sep) for h in layouts}
     if len(layouts) == 1:
         rows = rows.withColumn("header", F.lit(layouts[0]))
@@ -121,9 +125,13 @@ def _named_records(rows: DataFrame, headers: DataFrame, layouts: list[str], sep:
     record = F.regexp_replace(_RECORD, "^\ufeff|[\r\n]+$", "")
     bare = F.regexp_replace(record, '"(?:[^"]|"")*+"', "")
     count = F.coalesce(F.char_length(bare) - F.char_length(F.replace(bare, F.lit(sep), F.lit(""))) + 1, F.size("fields"))
-    names = F.create_map(*(x for h in layouts for x in (F.lit(h), F.array(*map(F.lit, split[h])))))[F.col("header")]
+    lowered = {h: [c.lower() for c in split[h]] for h in layouts}
+    for h, names in lowered.items():
+        if len(set(names)) < len(names):
+            raise ColumnCollisionError(f"two columns of one file differ in case at most: {h}")
+    names = F.create_map(*(x for h in layouts for x in (F.lit(h), F.array(*map(F.lit, lowered[h])))))[F.col("header")]
     rows = rows.select("uri", names.alias("names"), "fields", count.alias("field_count"), record.alias("record"), "header")
-    every = list(dict.fromkeys(c for h in layouts for c in split[h]))
+    every = list({c.lower(): c for h in reversed(layouts) for c in reversed(split[h])}.values())[::-1]
     # Spark refuses to read records by their text alone, as a count would, so the filter looks at a field too.
     parsed = F.coalesce(F.col("fields")[0], F.lit("")) != _RECORD
     return rows.where(parsed & (F.col("record").isNull() | (F.col("record") != F.col("header")))).drop("header"), every
@@ -135,7 +143,7 @@ def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, m
     Returns ``uri, names, fields, field_count, record`` and all column names in order of appearance.  Only the distinct
     header lines come to the driver.
     """
-    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    headers = file_headers(spark, prefix, glob).where(F.col("header").isNotNull())
     layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
     if not layouts:
         raise FileNotFoundError(f"no files under {prefix}")
@@ -189,7 +197,7 @@ def _columns_by_name(rows: DataFrame, names: list[str], skip_malformed: bool) ->
     if not skip_malformed:
         fits = F.when(fits, True).otherwise(F.raise_error(F.format_string(
             "%s: a record has %d fields, its header %d: %s", "uri", "field_count", F.size("names"), "record")))
-    value = lambda c: F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)
+    value = lambda c: F.get("fields", F.array_position("names", F.lit(c.lower())).cast("int") - 1)
     return keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
 
 
@@ -208,7 +216,7 @@ def bind_by_header(records: DataFrame, sep: str = ",", file_column: str = "sourc
     have fields.
     """
     files = records.select("uri").distinct().withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
-    headers = files.mapInPandas(_headers, "uri string, header string").persist(StorageLevel.MEMORY_AND_DISK)
+    headers = files.mapInPandas(_headers, "uri string, header string")
     layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
     rows, names = _named_records(records, headers, layouts, sep)
     read = F.size("fields")
@@ -229,7 +237,7 @@ def read_csv_by_header(
     multi_line: bool = False,
     skip_malformed: bool = False,
 ) -> DataFrame:
-    """Read every CSV file under ``prefix``, values bound to columns by each file's own header.
+    """Read every CSV file under ``prefix``, values bound to columns by each file's own header, in any case.
 
     Columns are text unless ``infer`` is set (one type per column that fits all files) or ``types`` casts them by name.
     Quotes inside quoted text are doubled.  A quoted empty field (``""``) is the empty text and an unquoted empty field
@@ -253,15 +261,22 @@ def read_csv_by_header(
 
 
 def read_object(spark: SparkSession, bucket: str, key: str, csv_options: dict[str, str] | None = None) -> DataFrame:
-    """Load one stored object ``bucket/key``, reading CSV or Parquet according to the key's extension."""
+    """Load one stored object ``bucket/key``, reading CSV or Parquet according to the key's extension.
+
+    A CSV column gets the narrowest type from which its values can be written back as they stand; codes such as ``007`` and
+    clock times stay text.  Quoted text may run over several lines.
+    """
     uri = f"{bucket.rstrip('/')}/{key.lstrip('/')}"
     lowered = key.lower()
     if lowered.endswith(".parquet"):
         return spark.read.parquet(escape_glob(uri))
     if lowered.endswith(".csv") or lowered.endswith(".csv.gz"):
-        opts = {"header": "true", "inferSchema": "true", "escape": '"', "mode": "FAILFAST"}
-        opts.update(csv_options or {})
-        return spark.read.options(**opts).csv(escape_glob(uri))
+        options = {"header": "true", "escape": '"', "mode": "FAILFAST", "multiLine": "true"} | (csv_options or {})
+        text = spark.read.options(**options).csv(escape_glob(uri))
+        coded = text.agg(*(F.bool_or(F.col(f"`{c}`").rlike(r"^\s*[+-]?0\d")).alias(f"_{i}") for i, c in enumerate(text.columns))).first()
+        plain = [c for c, has_codes in zip(text.columns, coded) if not has_codes]
+        types = narrowest_types(text, plain) if plain else {}
+        return text.select(*(F.col(f"`{c}`").try_cast(types.get(c, "string")).alias(c) for c in text.columns))
     raise ValueError(f"cannot tell the format of object {key!r} from its extension")
 
 

@@ -2,8 +2,9 @@
 
 import pytest
 
+from silverline.operators.columns import ColumnCollisionError
 from silverline.plans import counts, passengers
-from silverline.sources.files import malformed_csv_records, read_csv_by_header
+from silverline.sources.files import malformed_csv_records, read_csv_by_header, read_object
 
 ROWS = ['1,"Roe, ""Jo"", Mrs. A",x', '2,"ends in \\",""', '3,"""",', "4,a\\,b"]
 
@@ -44,3 +45,34 @@ def test_imputation_from_raw_files(spark, tmp_path):
     passengers.impute_passenger_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     found = spark.read.option("header", "true").schema(passengers.IMPUTED_SCHEMA).csv(f"{tmp_path}/out").select("Age", "Fare", "Survived").collect()
     assert sorted(map(tuple, found)) == [(0.5, 7.25, 1), (30.0, 7.0, 1), (30.0, 8.0, 0)]
+
+
+def test_line_breaks_in_quoted_text(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/x.csv").write_text('date,location,count\n01/02/2015,"by the\nriver, ""north""",3\n01/02/2015,"a\n\nb",4,5\n,"c\r\nd",6\n')
+    counts.land_raw_to_bronze(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", quarantine_dir=f"{tmp_path}/bad", multi_line=True)
+    assert sorted(r["location"] for r in spark.read.parquet(f"{tmp_path}/bronze").collect()) == ['by the\nriver, "north"', "c\r\nd"]
+    assert [r.fields for r in spark.read.parquet(f"{tmp_path}/bad").collect()] == [["01/02/2015", "a\n\nb", "4", "5"]]
+    (tmp_path / "people").mkdir()
+    (tmp_path / "people/1.csv").write_text('Survived,Pclass,Name,Age,SibSp,Parch,Fare\n1,1,"Roe,\nJo",30,0,0,7\n0,1,B,,1,0,8\n')
+    passengers.impute_passenger_files(spark, f"{tmp_path}/people", f"{tmp_path}/out")
+    assert spark.read.option("header", "true").csv(f"{tmp_path}/out").count() == 2
+
+
+def test_headers_in_other_cases_are_one_column(spark, tmp_path):
+    for name, header in (("a", "Date,Site ID"), ("b", "SITE ID,date"), ("c", "DATE,more")):
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n1,2\n")
+    rows = read_csv_by_header(spark, str(tmp_path))
+    assert sorted(c.lower() for c in rows.columns) == ["date", "more", "site id", "source_file"]
+    assert sorted((r["source_file"], r["date"], r["site id"]) for r in rows.select("source_file", "date", "site id").toDF(
+        "source_file", "date", "site id").collect()) == [("a.csv", "1", "2"), ("b.csv", "2", "1"), ("c.csv", "1", None)]
+    (tmp_path / "d.csv").write_text("date,Date\n1,2\n")
+    with pytest.raises(ColumnCollisionError):
+        read_csv_by_header(spark, str(tmp_path))
+
+
+def test_an_object_reads_back_as_written(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('time,code,n,day,note\n06:15:00,007,7,2015-01-02,"a\nb"\n23:00:00,12,8,2015-01-03,\n')
+    rows = read_object(spark, str(tmp_path), "x.csv")
+    assert rows.dtypes == [("time", "string"), ("code", "string"), ("n", "int"), ("day", "date"), ("note", "string")]
+    assert rows.first()[:3] == ("06:15:00", "007", 7)

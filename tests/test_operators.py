@@ -137,3 +137,8 @@ def test_walk_to_top_handles_chains_breaks_and_cycles(spark):
     assert got[21] == (20, 1, True)
     for e in (30, 31, 32, 40):
         assert got[e] == (None, None, True)
+
+
+def test_medians_of_great_whole_numbers_are_exact(spark):
+    df = spark.createDataFrame([(9007199254740993, 1.5), (9007199254740993, None), (None, 2.5), (9007199254740992, 2.5)], "a long, b double")
+    assert column_upper_medians(df, ["a", "b"]).first()[:] == (9007199254740993, 2.5)
