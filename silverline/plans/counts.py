@@ -65,6 +65,12 @@ def to_silver(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
     return df.select(*base, *added)
 
 
+def as_count_columns(raw: DataFrame) -> DataFrame:
+    """The known count columns, found under any spelling that silver would give their name; NULL where ``raw`` lacks one."""
+    actual = {normalised: name for _, name, normalised in name_mapping(raw.columns)}
+    return raw.select(*((F.col(f"`{actual[c]}`") if c in actual else F.lit(None).cast("string")).alias(c) for c in COUNT_COLUMNS))
+
+
 def raw_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "count_readings")
 

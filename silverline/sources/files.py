@@ -40,7 +40,7 @@ def decoded_file_name(uri_name: Column) -> Column:
     return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
 
 
-def list_files(spark: SparkSession, prefix: str, glob: str | None = None) -> DataFrame:
+def list_files(spark: SparkSession, prefix: str | list[str], glob: str | None = None) -> DataFrame:
     """``(path, uri, length)`` of every file under ``prefix``, nested folders included, without reading contents."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -48,6 +48,17 @@ def list_files(spark: SparkSession, prefix: str, glob: str | None = None) -> Dat
     return reader.load(prefix).select("path", F.col("_metadata.file_path").alias("uri"), "length")
 
 
+def new_files(spark: SparkSession, prefix: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The paths of files under ``prefix`` as a stream, each one once; their contents are not read."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(prefix).select("path")
+
+
 def filesystem_for(path: str):
     """A pyarrow file system and the path inside it, for a local path, ``file:`` URI or remote URI."""
     from pyarrow import fs as pafs
@@ -83,7 +94,7 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"uri": pdf["uri"], "header": [_first_line(p) for p in pdf["path"]]})
 
 
-def file_headers(spark: SparkSession, prefix: str, glob: str | None = None) -> DataFrame:
+def file_headers(spark: SparkSession, prefix: str | list[str], glob: str | None = None) -> DataFrame:
     """``(uri, header)`` for each file under ``prefix``; the first line is read on the executors."""
     files = list_files(spark, prefix, glob)
     return files.mapInPandas(_headers, "uri string, header string")
@@ -137,7 +148,7 @@ def _named_records(rows: DataFrame, headers: DataFrame, layouts: list[str], sep:
     return rows.where(parsed & (F.col("record").isNull() | (F.col("record") != F.col("header")))).drop("header"), every
 
 
-def _csv_records(spark: SparkSession, prefix: str, sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
+def _csv_records(spark: SparkSession, prefix: str | list[str], sep: str, glob: str | None, multi_line: bool) -> tuple[DataFrame, list[str]]:
     """Every record under ``prefix`` with its file's column names, in one scan whatever the number of layouts.
 
     Returns ``uri, names, fields, field_count, record`` and all column names in order of appearance.  Only the distinct
@@ -201,34 +212,9 @@ def _columns_by_name(rows: DataFrame, names: list[str], skip_malformed: bool) ->
     return keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
 
 
-def csv_record_stream(spark: SparkSession, prefix: str, width: int, sep: str = ",", max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files under ``prefix`` as a stream of records of up to ``width`` fields, for :func:`bind_by_header`."""
-    reader = spark.readStream.options(**_record_options(sep, False)).schema(_record_schema(width + 1)).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _placed(reader.csv(prefix), width + 1)
-
-
-def bind_by_header(records: DataFrame, sep: str = ",", file_column: str = "source_file") -> DataFrame:
-    """One batch of :func:`csv_record_stream` as text columns, each value bound by its own file's header.
-
-    A record whose number of fields isn't its header's stops the batch, as does a header with more names than the records
-    have fields.
-    """
-    files = records.select("uri").distinct().withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
-    headers = files.mapInPandas(_headers, "uri string, header string")
-    layouts = sorted(r["header"] for r in headers.select("header").distinct().collect())
-    rows, names = _named_records(records, headers, layouts, sep)
-    read = F.size("fields")
-    rows = rows.where(F.when(F.size("names") <= read, True).otherwise(F.raise_error(F.format_string(
-        "%s: the header has %d columns, but only %d fields of a record are read", "uri", F.size("names"), read))))
-    out = _columns_by_name(rows, names, skip_malformed=False)
-    return out.select(_file_of(F.col("uri")).alias(file_column), *names)
-
-
 def read_csv_by_header(
     spark: SparkSession,
-    prefix: str,
+    prefix: str | list[str],
     types: dict[str, str] | None = None,
     infer: bool = False,
     sep: str = ",",
@@ -237,7 +223,7 @@ def read_csv_by_header(
     multi_line: bool = False,
     skip_malformed: bool = False,
 ) -> DataFrame:
-    """Read every CSV file under ``prefix``, values bound to columns by each file's own header, in any case.
+    """Read every CSV file under ``prefix`` (a folder, or a list of paths), values bound to columns by each file's own header, in any case.
 
     Columns are text unless ``infer`` is set (one type per column that fits all files) or ``types`` casts them by name.
     Quotes inside quoted text are doubled.  A quoted empty field (``""``) is the empty text and an unquoted empty field
