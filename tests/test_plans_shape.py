@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python evaluation in the hot path, and
 top-n filters get a partial group limit before the shuffle."""
 
+from pyspark.sql import functions as F
+
 from silverline.plans import counts, staff, trips
 
 
@@ -47,3 +49,20 @@ def test_positive_count_filter_reaches_the_scan(spark, small_dir):
     assert "GreaterThan(count,0)" in p
     t = plan(trips.keep_positive_passengers(trips.trips(spark, small_dir)))
     assert "GreaterThan(passenger_count,0.0)" in t
+
+
+def test_a_rare_label_skips_row_groups(spark, tmp_path):
+    """Each row group lists its labels in a dictionary, so a filter on one reads only the groups that hold it."""
+    labels = F.when(F.col("id") == 70_000, "Mist").otherwise(F.concat(F.lit("L"), (F.col("id") % 50).cast("string")))
+    rows = spark.range(0, 100_000, 1, 1).select(F.col("id"), labels.alias("weather"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    rows.write.option("parquet.block.size", 1 << 20).option("parquet.page.size", 1 << 16).parquet(f"{tmp_path}/silver")
+
+    def rows_scanned(label):
+        found = spark.read.parquet(f"{tmp_path}/silver").where(F.col("weather") == label)
+        plan = found._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        return plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+    assert 0 < rows_scanned("Mist") < 40_000
+    assert rows_scanned("Lost") == 0
+    assert rows_scanned("L7") == 100_000
