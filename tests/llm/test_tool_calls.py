@@ -1,6 +1,7 @@
 """Linking and formatting of tool calls. All conversations, calls and results are made up for the test."""
 
 import json
+import random
 
 from silverline.llm.tool_calls import format_tool_calls
 
@@ -38,3 +39,29 @@ def test_long_chain_and_empty_tables(spark):
     rows, _ = run(spark, chain, [])
     assert [rows[9, str(i)].level for i in range(75)] == list(range(75)) and rows[9, "p"].level is None
     assert run(spark, [], []) == ({}, 0)
+
+
+def test_whole_numbers_and_equal_numbers(spark):
+    groups = [["2", "2.0", "2e0", "20e-1"], ["12345678901234567890", "12345678901234567890.0"], ["10000000", "1e7", "1.0E7"], ["0", "-0", "0.0", "0e5"],
+              ["2.5", "25e-1", "2.50"], ["0.00000015", "1.5e-7"], ["100", "1e2", "100.00"]]
+    calls = [(g, str(i), 1, "weather", f'{{"city":"1.0 \\" 1E7","days":{n}}}', None) for g, same in enumerate(groups) for i, n in enumerate(same)]
+    rows, _ = run(spark, calls, [])
+    for g, same in enumerate(groups):
+        assert len({rows[g, str(i)].json.split(',"id"')[0] for i in range(len(same))}) == 1, same
+        assert {tuple(rows[g, str(i)].problems) for i in range(len(same))} == {("wrong type days",) if g in (4, 5) else ()}, same
+    assert json.loads(rows[2, "1"].json)["arguments"] == {"city": '1.0 " 1E7', "days": 10000000}
+
+
+def test_random_arguments_against_plain_checks(spark):
+    rng = random.Random(8)
+    values = ["x", "", 3, 3.0, 2.5, -1e15, 10**25, True, None, [1, 2.0], {"b": 1, "a": {"c": 4.0}}]
+    texts = [json.dumps({k: rng.choice(values) for k in rng.sample(["city", "days", "deep", "other"], rng.randrange(5))}) for _ in range(300)]
+    rows, _ = run(spark, [(i, "a", 1, "weather", t, None) for i, t in enumerate(texts)], [])
+    right = {"string": lambda v: isinstance(v, str), "object": lambda v: isinstance(v, dict),
+             "integer": lambda v: isinstance(v, (int, float)) and not isinstance(v, bool) and v == int(v)}
+    for i, text in enumerate(texts):
+        given = json.loads(text)
+        problems = [f"missing {n}" for n, _, needed in PARAMETERS if needed and n not in given]
+        problems += [f"wrong type {n}" for n, t, _ in PARAMETERS if n in given and not right[t](given[n])]
+        assert sorted(rows[i, "a"].problems) == sorted(problems + [f"unknown {n}" for n in given if n == "other"]), text
+        assert json.loads(rows[i, "a"].json)["arguments"] == given
