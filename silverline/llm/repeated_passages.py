@@ -136,7 +136,8 @@ def without_repeats(docs: DataFrame, max_kinds: int = MAX_KINDS) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
     anchors = docs.select("key", "text").mapInArrow(
         _anchors, "key long, anchor long, around long, first long, last long, place long")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written before it is joined, so that Spark can split the rows of a very frequent anchor.
+    twice = saved(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-found-twice")
     hits = saved(anchors.join(twice, "anchor"), "repeated-anchors")
 
     kinds = (hits.groupBy("anchor", "around")
