@@ -223,6 +223,46 @@ def counts_site_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+DRY = "Dry"
+
+
+def weather_effect(readings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How much each kind of weather changes the counts, against dry readings of the same site, month, weekday and hour.
+
+    ``readings`` are bronze rows; those without a real date, a clock time or a count of 0 or more are left out. Per weather
+    category: ``readings`` that have dry ones to compare with, ``unmatched`` ones, their ``total_count``, the
+    ``expected_count`` had each of them been an average dry one, and the ``ratio`` of the two (0.8: a fifth fewer).
+
+    Readings are summed per site, month, weekday, hour and label before anything else, so a busy site weighs no more
+    than a quiet one.
+    """
+    alike = ["site_id", "month", "weekday", "hour"]
+    summed = (
+        readings.where("date IS NOT NULL AND count >= 0")
+        .select("site_id", F.month("date").alias("month"), F.dayofweek("date").alias("weekday"), clock_hour("time").alias("hour"), "weather", "count")
+        .where("hour IS NOT NULL")
+        .groupBy(*alike, "weather").agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total"))
+    )
+    groups = with_category(summed, resolve_last_wins(lookup), "weather", "weather_category")
+    dry = lambda column: F.sum(F.when(F.col("weather_category") == DRY, F.col(column))).over(Window.partitionBy(*alike))
+    matched = F.col("dry_n").isNotNull()
+    whole = lambda column: F.coalesce(F.sum(F.when(matched, F.col(column))), F.lit(0)).cast("bigint")
+    # Multiplied first, so that dry readings expect exactly their own total.
+    expected = F.col("n").cast("double") * F.col("dry_total") / F.col("dry_n")
+    return (
+        groups.withColumns({"dry_n": dry("n"), "dry_total": dry("total")})
+        .groupBy("weather_category").agg(
+            whole("n").alias("readings"), F.coalesce(F.sum(F.when(~matched, F.col("n"))), F.lit(0)).alias("unmatched"),
+            whole("total").alias("total_count"), F.coalesce(F.sum(expected), F.lit(0.0)).alias("expected_count"))
+        .withColumn("ratio", F.when(F.col("expected_count") != 0, F.col("total_count") / F.col("expected_count")))
+    )
+
+
+def counts_weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather category, the counts against those of comparable dry readings."""
+    return weather_effect(to_bronze(raw_counts(spark, tables_dir)), table(spark, tables_dir, "weather_categories"))
+
+
 def counts_by_weather_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, total count and distinct raw labels per weather category of silver."""
     return silver_rows(spark, tables_dir).groupBy("weather_category").agg(
@@ -465,6 +505,27 @@ SELECT q.site_id, CAST(q.year AS INTEGER) AS year, CAST(q.quarter AS INTEGER) AS
 FROM quarters q JOIN quarters p ON q.site_id IS NOT DISTINCT FROM p.site_id AND q.quarter = p.quarter AND q.year = p.year + 1
 """
 
+COUNTS_WEATHER_EFFECT_SQL = r"""
+WITH lookup AS (
+    SELECT label, arg_max(category, listed_at) AS category FROM weather_categories GROUP BY label
+), dated AS (
+    SELECT r.site_id, r.count, coalesce(l.category, 'Other') AS weather_category,
+        CASE WHEN regexp_full_match(r.date, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(r.date, '%d/%m/%Y') AS DATE) END AS d,
+        CASE WHEN regexp_full_match(r.time, '([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?') THEN CAST(split_part(r.time, ':', 1) AS INTEGER) END AS hour
+    FROM count_readings r LEFT JOIN lookup l ON r.weather = l.label WHERE r.count >= 0
+), readings AS (
+    SELECT site_id, month(d) AS month, dayofweek(d) AS weekday, hour, weather_category, count FROM dated WHERE d IS NOT NULL AND hour IS NOT NULL
+), dry AS (
+    SELECT site_id, month, weekday, hour, avg(count) AS mean FROM readings WHERE weather_category = 'Dry' GROUP BY ALL
+), compared AS (
+    SELECT r.weather_category, r.count, d.mean FROM readings r LEFT JOIN dry d USING (site_id, month, weekday, hour)
+)
+SELECT weather_category, count(mean) AS readings, count(*) - count(mean) AS unmatched,
+       CAST(coalesce(sum(count) FILTER (WHERE mean IS NOT NULL), 0) AS BIGINT) AS total_count, coalesce(sum(mean), 0) AS expected_count,
+       CASE WHEN sum(mean) <> 0 THEN sum(count) FILTER (WHERE mean IS NOT NULL) / sum(mean) END AS ratio
+FROM compared GROUP BY weather_category
+"""
+
 COUNTS_BY_WEATHER_CATEGORY_SQL = SILVER_ROWS_SQL + """
 SELECT weather_category, count(*) AS readings, CAST(sum(count) AS BIGINT) AS total_count,
        count(DISTINCT weather) AS distinct_labels

@@ -1,4 +1,7 @@
-"""How many taxis are busy at once: trips under way at any moment, found by summing starts and ends in time order."""
+"""How many taxis are needed: trips under way at once, and taxis that must stand ready in each zone at midnight.
+
+Both come from summing starts and ends of trips in time order.
+"""
 
 from __future__ import annotations
 
@@ -45,6 +48,42 @@ def trip_fleet_peak_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_per_day(table(spark, tables_dir, "trip_records"), "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
+def standing_need(trips: DataFrame, start: str, end: str, start_zone: str, end_zone: str) -> DataFrame:
+    """Per zone and date with a pickup or drop-off, the taxis that must stand there at midnight so that no pickup waits.
+
+    Returns ``zone, event_date, pickups, dropoffs, taxis_needed, short_at, left_over``. A trip takes a taxi out of
+    ``start_zone`` at ``start`` and brings it to ``end_zone`` at ``end``, where it can serve a pickup at that very moment.
+    ``short_at`` is the earliest moment at which all ``taxis_needed`` are out, null where none is needed, and ``left_over``
+    is what stands in the zone at the day's end. Trips that don't end after their start are left out.
+
+    Events are first summed to a row per zone and moment, so the busiest zone costs a task no more than a day's moments.
+    """
+    event = lambda zone, at, pickups, dropoffs: F.struct(
+        F.col(zone).alias("zone"), F.col(at).alias("at"), F.lit(pickups).alias("pickups"), F.lit(dropoffs).alias("dropoffs"))
+    moments = (
+        trips.where(F.col(end) > F.col(start))
+        .select(F.inline(F.array(event(start_zone, start, 1, 0), event(end_zone, end, 0, 1))))
+        .groupBy("zone", "at").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+        .withColumn("event_date", F.to_date("at"))
+    )
+    so_far = Window.partitionBy("zone", "event_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        moments.withColumn("out", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))
+        .groupBy("zone", "event_date").agg(
+            F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"),
+            F.greatest(F.max("out"), F.lit(0)).alias("taxis_needed"),
+            F.min_by("at", F.struct(-F.col("out"), "at")).alias("short_at"))
+        .withColumn("short_at", F.when(F.col("taxis_needed") > 0, F.col("short_at")))
+        .withColumn("left_over", F.col("taxis_needed") + F.col("dropoffs") - F.col("pickups"))
+    )
+
+
+def trip_zone_taxis_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone and date, the taxis that must stand ready at midnight, and how many stand there a day later."""
+    return standing_need(table(spark, tables_dir, "trip_records"), "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                         "PULocationID", "DOLocationID")
+
+
 TRIP_FLEET_PEAK_PER_DAY_SQL = """
 WITH ridden AS (
     SELECT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime
@@ -61,3 +100,25 @@ SELECT CAST(moment AS DATE) AS pickup_date, CAST(sum(started) AS BIGINT) AS star
        first(moment ORDER BY under_way DESC, moment) AS peak_at
 FROM running GROUP BY 1 HAVING sum(started) > 0
 """
+
+# Every event against all earlier and simultaneous ones of its zone and date.
+TRIP_ZONE_TAXIS_NEEDED_SQL = """
+WITH events AS (
+    SELECT PULocationID AS zone, tpep_pickup_datetime AS moment, 1 AS change
+    FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+    UNION ALL
+    SELECT DOLocationID, tpep_dropoff_datetime, -1 FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), running AS (
+    SELECT zone, moment, change, CAST(moment AS DATE) AS event_date,
+           sum(change) OVER (PARTITION BY zone, CAST(moment AS DATE) ORDER BY moment RANGE UNBOUNDED PRECEDING) AS short
+    FROM events
+), needs AS (
+    SELECT zone, event_date, count_if(change = 1) AS pickups, count_if(change = -1) AS dropoffs, greatest(max(short), 0) AS taxis_needed
+    FROM running GROUP BY zone, event_date
+)
+SELECT n.zone, n.event_date, n.pickups, n.dropoffs, CAST(n.taxis_needed AS BIGINT) AS taxis_needed,
+       (SELECT min(r.moment) FROM running r
+        WHERE r.zone = n.zone AND r.event_date = n.event_date AND r.short = n.taxis_needed AND n.taxis_needed > 0) AS short_at,
+       CAST(n.taxis_needed + n.dropoffs - n.pickups AS BIGINT) AS left_over
+FROM needs n
+"""

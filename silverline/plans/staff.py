@@ -86,50 +86,45 @@ def staff_top_earners_per_department(spark: SparkSession, tables_dir: str, n: in
 def walk_to_top(nodes: DataFrame, node: str = "emp_id", parent: str = "superior_emp_id") -> DataFrame:
     """For each node follow parent links to the top: ``(node, top, depth, broken)``.
 
-    Pointer jumping: every unfinished node replaces its pointer by its pointer's pointer and adds the depths,
-    so a chain of length d is resolved in about log2(d) joins; only the nodes still walking are shuffled.  A walk ends at a node without a parent
-    (``broken`` false) or whose parent is no node (``broken`` true).  Nodes that never finish lie on or lead
-    into a cycle; they get NULL top and depth and ``broken`` true.  Each round is checkpointed to cut lineage.
+    A walk ends at a node without a parent (``broken`` false) or whose parent is no node (``broken`` true). Nodes that
+    never finish lie on or lead into a cycle; they get NULL top and depth and ``broken`` true.
+
+    Only nodes that are some node's parent are walked, by pointer jumping: every unfinished one replaces its pointer by
+    its pointer's pointer and adds the depths, so a chain of length d takes about log2(d) joins. What has finished is kept
+    in tables of its own and not written again. All other nodes, however many share a parent, take one last join.
     """
     shared_root(nodes.sparkSession)
     base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
-    known = base.select(F.col("id").alias("pid")).distinct()
-    first = base.join(known, F.col("parent") == F.col("pid"), "left")
-    state = first.select(
-        "id",
-        F.when(F.col("pid").isNull(), F.col("id")).otherwise(F.col("parent")).alias("ptr"),
-        F.when(F.col("pid").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
-        F.col("pid").isNull().alias("done"),
-        (F.col("parent").isNotNull() & F.col("pid").isNull()).alias("broken"),
-    ).checkpoint()
-    open_now = state.where(~F.col("done")).count()
+    named = base.where("parent IS NOT NULL").select(F.col("parent").alias("id")).distinct()
+    parents = base.select("id").distinct().join(named, "id").checkpoint()
+
+    links = base.dropDuplicates(["id"]).join(parents, "id").join(parents.withColumnRenamed("id", "ptr"), F.col("parent") == F.col("ptr"), "left")
+    is_top = F.col("ptr").isNull()
+    state = links.select("id", F.coalesce("ptr", "id").alias("ptr"), F.when(is_top, 0).otherwise(1).cast("long").alias("depth"),
+                         is_top.alias("done"), (is_top & F.col("parent").isNotNull()).alias("broken")).checkpoint()
+    finished, walking = state.where("done"), state.where("NOT done")
+    open_now = walking.count()
     while open_now:
-        other = state.select(
-            F.col("id").alias("o_id"),
-            F.col("ptr").alias("o_ptr"),
-            F.col("depth").alias("o_depth"),
-            F.col("done").alias("o_done"),
-            F.col("broken").alias("o_broken"),
-        )
-        walking = state.where(~F.col("done")).join(other, F.col("ptr") == F.col("o_id"), "left")
-        jump = F.col("o_id").isNotNull()
-        stepped = walking.select(
-            "id",
-            F.when(jump, F.col("o_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(jump, F.col("depth") + F.col("o_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(jump, F.col("o_done")).otherwise(F.col("done")).alias("done"),
-            F.when(jump, F.col("o_broken")).otherwise(F.col("broken")).alias("broken"),
-        )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
-        still_open = state.where(~F.col("done")).count()
-        if still_open == open_now:
+        target = finished.unionByName(walking).select(
+            F.col("id").alias("ptr"), F.col("ptr").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"), F.col("broken").alias("breaks"))
+        state = walking.join(target, "ptr").select(
+            "id", F.col("next").alias("ptr"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done"),
+            F.col("breaks").alias("broken")).checkpoint()
+        finished, walking = finished.unionByName(state.where("done")), state.where("NOT done")
+        before, open_now = open_now, walking.count()
+        if open_now == before:  # only cycles and what leads into them are left
             break
-        open_now = still_open
-    return state.select(
+
+    ends = finished.unionByName(walking).select(
+        F.col("id").alias("parent"), F.col("ptr").alias("top"), F.col("depth").alias("above"), "done", "broken")
+    joined = base.join(ends, "parent", "left")
+    own = F.col("done").isNull()  # nobody above
+    reached = own | F.col("done")
+    return joined.select(
         F.col("id").alias(node),
-        F.when(F.col("done"), F.col("ptr")).alias("top"),
-        F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("broken")).otherwise(F.lit(True)).alias("broken"),
+        F.when(own, F.col("id")).when(reached, F.col("top")).alias("top"),
+        F.when(own, 0).when(reached, F.col("above") + 1).cast("int").alias("depth"),
+        F.when(own, F.col("parent").isNotNull()).when(reached, F.col("broken")).otherwise(True).alias("broken"),
     )
 
 

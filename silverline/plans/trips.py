@@ -476,7 +476,7 @@ def trip_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _duration_seconds() -> Column:
+def duration_seconds() -> Column:
     """Seconds from pickup to drop-off by the wall clock, whatever the session's time zone."""
     return F.expr("CAST(CAST(tpep_dropoff_datetime - tpep_pickup_datetime AS INTERVAL SECOND) AS BIGINT)")
 
@@ -486,7 +486,7 @@ def trip_duration_median_by_zone(spark: SparkSession, tables_dir: str) -> DataFr
     df = trips(spark, tables_dir)
     dur = df.select(
         "PULocationID",
-        _duration_seconds().alias("duration_s"),
+        duration_seconds().alias("duration_s"),
     ).where(F.col("duration_s") >= 0)
     med = upper_median(dur, "duration_s", by=["PULocationID"], out="median_duration_s")
     return med.select("PULocationID", F.col("n").alias("trips"), "median_duration_s")
@@ -501,7 +501,7 @@ def trip_zone_pair_median_duration(spark: SparkSession, tables_dir: str) -> Data
     dur = df.select(
         "PULocationID",
         "DOLocationID",
-        _duration_seconds().alias("duration_s"),
+        duration_seconds().alias("duration_s"),
     ).where(F.col("duration_s") >= 0)
     med = upper_median(dur, "duration_s", by=["PULocationID", "DOLocationID"], out="median_duration_s")
     return med.select("PULocationID", "DOLocationID", F.col("n").alias("trips"), "median_duration_s")

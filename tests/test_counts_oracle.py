@@ -23,6 +23,7 @@ CASES = [
     ("counts_silver_partition_summary", counts.COUNTS_SILVER_PARTITION_SUMMARY_SQL),
     ("counts_silver_rerun_append", counts.COUNTS_SILVER_RERUN_APPEND_SQL),
     ("counts_site_yearly_change", counts.COUNTS_SITE_YEARLY_CHANGE_SQL),
+    ("counts_weather_effect", counts.COUNTS_WEATHER_EFFECT_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("query,sql", [
     (fleet.trip_fleet_peak_per_day, fleet.TRIP_FLEET_PEAK_PER_DAY_SQL),
+    (fleet.trip_zone_taxis_needed, fleet.TRIP_ZONE_TAXIS_NEEDED_SQL),
     (schema_drift.trip_csv_schema_drift, schema_drift.TRIP_CSV_SCHEMA_DRIFT_SQL),
 ])
 def test_matches_reference_sql(spark, request, which, query, sql):
@@ -25,6 +26,16 @@ def test_trips_carried_over_midnight_make_the_peak(spark):
     assert sorted(map(tuple, rows)) == [(dt.date(2021, 3, 1), 2, 2, at(1, 23)), (dt.date(2021, 3, 2), 1, 2, at(2, 0))]
 
 
+def test_taxis_that_must_stand_ready(spark):
+    at = lambda hour, minute=0: dt.datetime(2021, 3, 1, hour, minute)
+    rides = [(at(1), at(2), 7, 8), (at(2), at(3), 7, 7), (at(3), at(4), 7, 8), (at(2), at(5), 8, 7), (at(5), at(5), 7, 8),
+             (at(23, 30), dt.datetime(2021, 3, 2), 8, 7), (at(6), None, 9, 9)]
+    rows = fleet.standing_need(spark.createDataFrame(rides, "a timestamp_ntz, b timestamp_ntz, p long, q long"), "a", "b", "p", "q").collect()
+    # The taxi that reaches zone 7 at 3 leaves again at 3, and the one that reaches zone 8 at 2 leaves at 2.
+    assert sorted(map(tuple, rows)) == [
+        (7, dt.date(2021, 3, 1), 3, 2, 2, at(2), 1), (7, dt.date(2021, 3, 2), 0, 1, 0, None, 1), (8, dt.date(2021, 3, 1), 2, 2, 0, None, 0)]
+
+
 def test_a_file_departs_from_the_common_type(spark):
     rows = [("a", " 7", "1.0"), ("a", "NA", "2"), ("b", "+8", "x"), ("b", "", None), ("c", None, "")]
     got = schema_drift.column_types_by_file(spark.createDataFrame(rows, "source_file string, n string, t string")).collect()

@@ -38,7 +38,7 @@ def test_durations_ignore_the_session_time_zone(spark):
     try:
         day = lambda h: dt.datetime(2021, 3, 14, h, 30)
         rows = spark.createDataFrame([(day(2), day(3))], "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
-        assert rows.select(trips._duration_seconds()).first()[0] == 3600
+        assert rows.select(trips.duration_seconds()).first()[0] == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
