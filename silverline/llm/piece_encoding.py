@@ -1,7 +1,8 @@
 """Encoding documents into the pieces of a SentencePiece vocabulary, and decoding them.
 
-A giant document is cut into parts that different tasks take. The vocabulary's pieces never run from one word into the
-next, so a part that begins at a word's space is encoded on its own exactly as within the whole text.
+A giant document is cut into parts, each a row of its own, so that neither a row nor a call of the encoder grows with the
+document. Two neighbouring characters that stand together in no piece of the vocabulary always go to different pieces.
+Cut between such characters, parts are encoded exactly as within the whole text, also where it has no spaces.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from silverline.plans.tables import table
 
-PART = 16_384  # characters, up to the end of the word that is then open
+PART = 16_384  # characters, up to the next place between two pieces
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
+_BEFORE = "\n"  # put before later parts, which must not begin like a text of their own; no piece joins it to anything
 
 
 class PieceModel:
@@ -29,12 +31,24 @@ class PieceModel:
 
         self.processor = p = SentencePieceProcessor(model_proto=data)
         pieces = [p.id_to_piece(i) for i in range(p.get_piece_size())]
-        if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
-            raise ValueError("the model has pieces that run over the end of a word")
         silent = [p.is_control(i) or p.is_unknown(i) for i in range(len(pieces))]
+        self.followers: dict[str, set[str]] = {}
+        for i, piece in enumerate(pieces):
+            if not silent[i] and not p.is_byte(i):
+                for one, other in zip(piece, piece[1:]):
+                    self.followers.setdefault(one, set()).add(other)
+        if _BEFORE in self.followers or any(_BEFORE in others for others in self.followers.values()):
+            raise ValueError("the model has pieces that hold a line break and more")
+        self.n_before = len(p.encode(_BEFORE))
         self.texts = np.array([b"" if quiet else bytes([int(piece[3:5], 16)]) if p.is_byte(i) else piece.replace(SPACE, " ").encode()
                                for i, (piece, quiet) in enumerate(zip(pieces, silent))], object)
 
+    def part_pattern(self, part: int) -> str:
+        """A pattern that matches a text part by part: ``part`` characters and those that may share a piece with the last."""
+        escaped = lambda c: r"\x20\x{2581}" if c == SPACE else f"\\x{{{ord(c):x}}}"
+        joined = "|".join(f"(?<=[{escaped(one)}])[{''.join(map(escaped, sorted(others)))}]" for one, others in sorted(self.followers.items()))
+        return f"(?s).{{{part}}}(?:{joined})*+|.++"
+
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(self.texts[ids]).decode("utf-8", "replace")
 
@@ -63,21 +77,20 @@ def encode(docs: DataFrame, model: bytes, part: int = PART) -> DataFrame:
     empty one is part 0 without ids. Other columns may have any name.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _model(model).processor
+        processor, n_before = _model(model).processor, _model(model).n_before
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 rows = batch.slice(at, 128)
-                # The model puts a space before a text by itself; a later part's first character is that space.
-                texts = [t[n > 0:] for t, n in zip(rows.column("piece").to_pylist(), rows.column("part").to_pylist())]
-                ids = [np.array(x, np.int32) for x in processor.encode(texts, num_threads=1)]
+                later = [n > 0 for n in rows.column("part").to_pylist()]
+                texts = [_BEFORE + t if more else t for t, more in zip(rows.column("piece").to_pylist(), later)]
+                ids = [np.array(x[n_before if more else 0:], np.int32) for x, more in zip(processor.encode(texts, num_threads=1), later)]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("row"), rows.column("part"), pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["row", "part", "ids"])
 
     text = F.coalesce("text", F.lit(""))
-    # A single space at the end of the text goes with the word before it, so that no part is empty without its space.
     pieces = F.when(F.char_length(text) <= part, F.array(text)).otherwise(
-        F.regexp_extract_all(text, F.lit(f"(?s).{{{part}}}\\x20*+[^\\x20]*+(?:\\x20\\z)?|.++"), F.lit(0)))
+        F.regexp_extract_all(text, F.lit(_model(model).part_pattern(part)), F.lit(0)))
     others = F.struct(*(c for c in docs.columns if c != "text"))
     rows = docs.select(others.alias("row"), F.posexplode(pieces).alias("part", "piece"))
     return rows.mapInArrow(run, rows.select("row", "part", F.array().cast("array<int>").alias("ids")).schema)
