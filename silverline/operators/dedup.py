@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.operators.spread import spread_by
 
-def exact_repeats(df: DataFrame, min_copies: int = 2, copies: str = "copies") -> DataFrame:
-    """One row per distinct row occurring at least ``min_copies`` times, with its number of copies.
 
-    Grouping on every column hashes whole rows, so even a hot key spreads over all reducers, and the
-    partial aggregate collapses repeats before the shuffle.
+def row_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
+    """One row per distinct row (NULL equals NULL, NaN equals NaN), with its number of copies.
+
+    Rows are dealt out by a hash of all columns to tasks of a bounded size.  Tables are mostly distinct rows, so grouping them
+    before the shuffle as well would fill the memory of the scanning tasks and save nothing.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) >= min_copies)
+    hashed = spread_by(df.withColumn("__hash", F.xxhash64(*df.columns)), ["__hash"], df.count())
+    return hashed.groupBy("__hash", *df.columns).agg(F.count(F.lit(1)).alias(copies)).drop("__hash")
+
+
+def exact_repeats(df: DataFrame, min_copies: int = 2, copies: str = "copies") -> DataFrame:
+    """One row per distinct row occurring at least ``min_copies`` times, with its number of copies."""
+    return row_copies(df, copies).where(F.col(copies) >= min_copies)
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:

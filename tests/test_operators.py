@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from silverline.operators import spread
 from silverline.operators.dedup import exact_repeats
 from silverline.operators.lookup import resolve_last_wins, with_category
 from silverline.operators.median import column_upper_medians, impute_upper_median, upper_median
@@ -142,3 +143,15 @@ def test_walk_to_top_handles_chains_breaks_and_cycles(spark):
 def test_medians_of_great_whole_numbers_are_exact(spark):
     df = spark.createDataFrame([(9007199254740993, 1.5), (9007199254740993, None), (None, 2.5), (9007199254740992, 2.5)], "a long, b double")
     assert column_upper_medians(df, ["a", "b"]).first()[:] == (9007199254740993, 2.5)
+
+
+def test_more_rows_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 50)
+    found = exact_repeats(spark.range(2000).selectExpr("id % 1000 AS a"))
+    parts = found.rdd.glom().map(len).collect()
+    assert sum(parts) == 1000 and len(parts) == 40 and max(parts) < 100
+
+
+def test_repeats_take_both_zeros_and_all_nans_for_equal(spark):
+    rows = spark.sql("SELECT * FROM VALUES (0.0D), (-0.0D), (double('NaN')), (-double('NaN')), (NULL), (NULL), (1.0D) AS t(x)")
+    assert sorted((str(r["x"]), r["copies"]) for r in exact_repeats(rows).collect()) == [("0.0", 2), ("None", 2), ("nan", 2)]
