@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silverline.operators.spread import spread_by
 from silverline.plans.tables import table
 
 
@@ -56,16 +57,18 @@ def standing_need(trips: DataFrame, start: str, end: str, start_zone: str, end_z
     ``short_at`` is the earliest moment at which all ``taxis_needed`` are out, null where none is needed, and ``left_over``
     is what stands in the zone at the day's end. Trips that don't end after their start are left out.
 
-    Events are first summed to a row per zone and moment, so the busiest zone costs a task no more than a day's moments.
+    A zone's events of one day go to one task, where they are summed to a row per moment before the running sum. The number
+    of tasks follows the number of trips, so the memory of each stays the same.
     """
     event = lambda zone, at, pickups, dropoffs: F.struct(
         F.col(zone).alias("zone"), F.col(at).alias("at"), F.lit(pickups).alias("pickups"), F.lit(dropoffs).alias("dropoffs"))
-    moments = (
+    events = (
         trips.where(F.col(end) > F.col(start))
         .select(F.inline(F.array(event(start_zone, start, 1, 0), event(end_zone, end, 0, 1))))
-        .groupBy("zone", "at").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
         .withColumn("event_date", F.to_date("at"))
     )
+    moments = spread_by(events, ["zone", "event_date"], 2 * trips.count()).groupBy("zone", "event_date", "at").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     so_far = Window.partitionBy("zone", "event_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         moments.withColumn("out", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from silverline.operators import spread
 from silverline.plans import fleet, schema_drift
 from tests.oracle import assert_same, duck
 
@@ -42,3 +43,12 @@ def test_a_file_departs_from_the_common_type(spark):
     assert {tuple(r) for r in got} == {
         ("a", "n", 1, "bigint", "bigint", False), ("b", "n", 1, "bigint", "bigint", False), ("c", "n", 0, None, "bigint", False),
         ("a", "t", 2, "double", "string", True), ("b", "t", 1, "string", "string", False), ("c", "t", 0, None, "string", False)}
+
+
+def test_zones_are_dealt_to_more_tasks_when_there_are_more_trips(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 50)
+    rides = spark.range(1000).selectExpr(
+        "timestamp_ntz'2021-01-01 10:00:00' AS a", "timestamp_ntz'2021-01-01 11:00:00' AS b", "id % 500 AS p", "id % 500 AS q")
+    needed = fleet.standing_need(rides, "a", "b", "p", "q")
+    assert needed.rdd.getNumPartitions() == 40
+    assert {(r["pickups"], r["taxis_needed"], r["left_over"]) for r in needed.collect()} == {(2, 2, 2)}
