@@ -94,6 +94,8 @@ def boilerplate(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFra
               .agg(F.count("*").alias("texts"), F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
               .where(F.col("texts") > min(MIN_TEXTS_PER_HOST, max_texts)).join(hosts, "host_key")
               .where((F.col("texts") > max_texts) | (100 * F.col("texts") > MAX_HOST_PERCENT * F.col("host_texts"))))
+    # Once written, their size is known, and Spark needn't shuffle all lines to find the few common ones.
+    common = saved(common.select("host_key", "line_key", "first_text"), "common-lines")
     return (lines.join(common, ["host_key", "line_key"]).where("text_key <> first_text")
             .groupBy("host_key", "text_key").agg(F.max("line_chars").alias("line_chars"), F.sum("chars").alias("common_chars"),
                                                  F.collect_list("line_key").alias("common_lines")))

@@ -71,3 +71,10 @@ def test_small_hosts_have_common_lines_too(spark):
 
 def test_empty_table(spark):
     assert quality_rules.judge(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_lines_are_not_shuffled_again_while_few_are_common(spark):
+    rows = [(i, f"the host's banner\nline {chr(97 + i % 26) * (i + 1)}", "h", "") for i in range(200)]
+    plan = quality_rules.boilerplate(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(host_key" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*line_key", plan)
