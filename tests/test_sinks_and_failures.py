@@ -128,6 +128,14 @@ def test_reconciled_parquet_and_object_scan(spark):
         read_object(spark, root, "x.json")
 
 
+def test_reconciled_parquet_is_read_in_many_tasks(spark):
+    root = fresh("many")
+    spark.range(0, 12, 1, 12).write.mode("append").parquet(root)
+    rows = read_parquet_reconciled(spark, root, spark.range(1).schema).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["id"] for r in rows) == list(range(12))
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_failed_check_writes_no_sink(spark, monkeypatch):
     # a broken filter that lets zero-passenger rows through must stop the job before any write
     monkeypatch.setattr(trips, "keep_positive_passengers", lambda df: df)
