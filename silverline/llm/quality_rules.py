op3_quality_rules: merge copies of a text before listing its lines

Symptom: the query shuffled 722 MB for 0.51 GB of documents, and normalised every text twice to list its lines.
Evidence: copies of a text were merged line by line, so each of 2.45 million lines was shuffled with the keys and totals of its text (80 MB); the texts per host took another scan of the documents.
Fix: a text's lines stay one value until its copies are merged and saved; lines and texts per host are then both read from that table.
Effect: at 0.6 GB of input CPU 732 -> 468 s, shuffle 0.90 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.29 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 136 -> 42 MB; at 6 GB of input CPU 5410 -> 3193 s, shuffle 9.00 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 12.83 GB, longest task 65 -> 48 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 408 -> 322 s, shuffle 0.28 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.39 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -81,15 +81,15 @@ def boilerplate(docs: DataFrame, max_texts: int = MAX_TEXTS_PER_HOST) -> DataFra
     ``MIN_TEXTS_PER_HOST`` that are over ``MAX_HOST_PERCENT`` of the host's texts. Exact copies of a text count once. The text with the smallest doc_id keeps a common line, so the line's content isn't lost everywhere.
     Only texts with a common line to remove are returned; ``common_lines`` holds the hashes of those lines.
     """
-    texts = docs.where(F.col("text").rlike(f"[^{BLANKS}]")).withColumns({"host_key": _host_key(), "text_key": _text_key()})
-    lines = (texts.select("doc_id", "host_key", "text_key", _normal_lines(F.col("text")).alias("own"))
-             .select("doc_id", "host_key", "text_key", F.explode("own").alias("line"),
-                     F.aggregate("own", F.lit(0).cast("long"), lambda total, line: total + F.char_length(line)).alias("line_chars"))
-             .select("host_key", "text_key", "doc_id", F.xxhash64("line").alias("line_key"), F.char_length("line").alias("chars"), "line_chars")
-             .groupBy("host_key", "text_key", "line_key")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars"), F.max("line_chars").alias("line_chars")))
-    lines = saved(lines, "host-lines")
-    hosts = texts.select("host_key", "text_key").distinct().groupBy("host_key").agg(F.count("*").alias("host_texts"))
+    own = F.transform(_normal_lines(F.col("text")), lambda line: F.struct(F.xxhash64(line).alias("line_key"), F.char_length(line).alias("chars")))
+    # Copies of a text are merged while its lines are still one value; line by line, each would be shuffled with the text's keys.
+    texts = (docs.where(F.col("text").rlike(f"[^{BLANKS}]"))
+             .select("doc_id", _host_key().alias("host_key"), _text_key().alias("text_key"), own.alias("own"))
+             .groupBy("host_key", "text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("own").alias("own")))
+    line_chars = F.aggregate("own", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+    texts = saved(texts.withColumn("line_chars", line_chars), "host-texts")
+    lines = texts.select("host_key", "text_key", "doc_id", "line_chars", F.inline("own"))
+    hosts = texts.groupBy("host_key").agg(F.count("*").alias("host_texts"))
     common = (lines.groupBy("host_key", "line_key")
               .agg(F.count("*").alias("texts"), F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
               .where(F.col("texts") > min(MIN_TEXTS_PER_HOST, max_texts)).join(hosts, "host_key")

@@ -78,3 +78,21 @@ def test_lines_are_not_shuffled_again_while_few_are_common(spark):
     plan = quality_rules.boilerplate(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(host_key" in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*line_key", plan)
+
+
+def test_copies_of_a_text_are_merged_before_its_lines_are_listed(spark, monkeypatch):
+    written = {}
+    save = quality_rules.saved
+    monkeypatch.setattr(quality_rules, "saved", lambda df, name: written.setdefault(name, save(df, name)))
+    rows = [(i, "".join(f"line {chr(97 + k) * (i % 20 + 1)}\n" for k in range(9)), "h", "") for i in range(60)]
+    quality_rules.boilerplate(spark.createDataFrame(rows, SCHEMA))
+    assert max(df.count() for df in written.values()) == 20
+
+
+def test_one_text_keeps_a_common_line_when_ids_are_null_or_repeated(spark):
+    texts = [f"the host's banner\nown {chr(97 + i % 26) * (i + 1)}" for i in range(120)]
+    for ids in ([None, None, *range(118)], [7] * 120):
+        rows = [(n, t, None, "") for n, t in zip(ids, texts)] * 2 + [(1, None, None, ""), (None, " \n", None, "")]
+        judged = quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).where("text LIKE '%own%'").collect()
+        kept = [r for r in judged if "banner" in r.text]
+        assert len(judged) == 240 and len(kept) == 2 and kept[0] == kept[1] and kept[0].doc_id == ids[0]
