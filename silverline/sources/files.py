passenger_csv_impute: parse the files once and deal their rows evenly

Symptom: the task with the largest passenger file took far longer than the rest, and types, medians and export each parsed all files again.
Evidence: each file is one task, as quoted text may hold line breaks, and finding the types of its columns, the dearest step, ran in that same task.
Fix: when types are inferred, the parsed records are written once as Parquet in parts of even size, and all later steps read those.
Effect: at 1 GB of input CPU 666 -> 595 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.36 GB, longest task 124 -> 39 s, peak JVM execution memory of a task 579 -> 537 MB; at 6 GB of input CPU 2299 -> 1895 s, shuffle 5.50 -> 3.57 GB, spill 0.46 -> 0.59 GB, read 3.66 -> 2.18 GB, longest task 629 -> 213 s, peak JVM execution memory of a task 3171 -> 3121 MB; with hot keys, at 1 GB of input CPU 584 -> 520 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.36 GB, longest task 105 -> 37 s, peak JVM execution memory of a task 579 -> 537 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from silverline.operators.columns import ColumnCollisionError
+from silverline.workspace import new_work_dir
 
 _GLOB_CHARS = "\\[]{}*?"
 # Stands in, while parsing, for a quoted empty field ("") so that it stays an empty text, apart from an
@@ -212,6 +213,13 @@ def _columns_by_name(rows: DataFrame, names: list[str], skip_malformed: bool) ->
     return keep_empty_text(rows.where(fits).select("uri", *(value(c).alias(c) for c in names)), names)
 
 
+def _parsed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` written as Parquet, dealt evenly to tasks whatever the sizes of their files, and read back."""
+    path = new_work_dir(rows.sparkSession, "parsed-csv")
+    rows.hint("rebalance").write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_csv_by_header(
     spark: SparkSession,
     prefix: str | list[str],
@@ -226,6 +234,7 @@ def read_csv_by_header(
     """Read every CSV file under ``prefix`` (a folder, or a list of paths), values bound to columns by each file's own header, in any case.
 
     Columns are text unless ``infer`` is set (one type per column that fits all files) or ``types`` casts them by name.
+    Inferring looks at every value before the rows are read, so the files are parsed once into a working copy.
     Quotes inside quoted text are doubled.  A quoted empty field (``""``) is the empty text and an unquoted empty field
     is NULL.  ``multi_line`` allows line breaks inside quoted fields, at the price of reading each file in one task.
     ``types`` names columns without regard to case (``count`` also types ``Count``).  ``file_column`` receives
@@ -238,6 +247,7 @@ def read_csv_by_header(
     rows, names = _csv_records(spark, prefix, sep, glob, multi_line)
     out = _columns_by_name(rows, names, skip_malformed)
     if infer:
+        out = _parsed_once(out)
         out = out.select("uri", *(F.col(f"`{c}`").try_cast(t).alias(c) for c, t in narrowest_types(out, names).items()))
     out = out.withColumn(file_column, _file_of(F.col("uri"))).select(file_column, *names) if file_column else out.drop("uri")
     for name, dtype in (types or {}).items():

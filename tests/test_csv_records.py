@@ -1,6 +1,7 @@
 """CSV text survives reading, and records that don't fit their header are kept apart. The files are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from silverline.operators.columns import ColumnCollisionError
 from silverline.plans import counts, passengers
@@ -76,3 +77,19 @@ def test_an_object_reads_back_as_written(spark, tmp_path):
     rows = read_object(spark, str(tmp_path), "x.csv")
     assert rows.dtypes == [("time", "string"), ("code", "string"), ("n", "int"), ("day", "date"), ("note", "string")]
     assert rows.first()[:3] == ("06:15:00", "007", 7)
+
+
+def test_inferred_files_are_parsed_once_and_dealt_evenly(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,name\n" + "".join(f'{i},"a\nb"\n' for i in range(900)) + ",\n,\n")
+    (tmp_path / "small.csv").write_text('name,n\n"",1.5\nx,\n')
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(adaptive, "false")  # else so few rows would all be one part
+    try:
+        rows = read_csv_by_header(spark, str(tmp_path), infer=True, multi_line=True)
+    finally:
+        spark.conf.unset(adaptive)
+    assert "FileScan csv" not in rows._jdf.queryExecution().executedPlan().toString()
+    parts = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+    assert len(parts) > 1 and max(parts) < 2 * min(parts)
+    odd = [tuple(r) for r in rows.where("n IS NULL OR n = 1.5").select("source_file", "n", "name").collect()]
+    assert sorted(odd, key=str) == sorted([("large.csv", None, None)] * 2 + [("small.csv", 1.5, ""), ("small.csv", None, "x")], key=str)
